@@ -14,7 +14,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import calendar_parts, parse_trip_time
 from starforge.operators.keys import dense_ids
-from starforge.plans import reports
+from starforge.plans import landing, quality, reports, uploads
 from starforge.plans.star import build_dimension, master_table as denormalized, star_schema as build_star
 from starforge.plans.taxi import (
     DROPOFF,
@@ -260,3 +260,99 @@ def top_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
     return reports.top_routes(raw_trips(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- data quality
+
+
+def null_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.null_key_report(raw_trips(spark, tables_dir))
+
+
+def unknown_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.unknown_code_report(raw_trips(spark, tables_dir))
+
+
+def fare_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.fare_total_mismatch(raw_trips(spark, tables_dir))
+
+
+def exact_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.exact_duplicate_trips(raw_trips(spark, tables_dir))
+
+
+def deduplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return quality.deduplicate(raw_trips(spark, tables_dir))
+
+
+def dimension_id_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Checks a freshly built star: unique ids and keys per dimension, every fact id resolves."""
+    return quality.dimension_id_integrity(build_star(trips(spark, tables_dir), TAXI_MODEL))
+
+
+def star_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Normalizes with null-safe ids, denormalizes, and compares with the parsed input as bags."""
+    parsed = trips(spark, tables_dir)
+    master = denormalized(build_star(parsed, TAXI_MODEL, null_safe=True))
+    return quality.star_round_trip_check(parsed, master)
+
+
+# ---------------------------------------------------------------- landing folder
+
+
+LANDING_FOLDER = "file:/data/landing/input/"
+
+
+def landing_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "landing_files")
+
+
+def list_landing_files(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    return landing.list_folder(landing_listing(spark, tables_dir), folder)
+
+
+def csv_landing_candidates(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    return landing.csv_candidates(landing_listing(spark, tables_dir), folder)
+
+
+def latest_landing_file(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    return landing.latest_file(landing_listing(spark, tables_dir), folder)
+
+
+def latest_file_trips(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """Trip rows of the newest landing CSV only; the path filter prunes the scan."""
+    path = landing.latest_path(landing_listing(spark, tables_dir), folder)
+    return raw_trips(spark, tables_dir).where(F.col("source_file") == path).drop("source_file")
+
+
+def per_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.per_file_load_summary(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
+
+
+def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.late_trip_records(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
+
+
+def impossible_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.impossible_trip_times(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
+
+
+# ---------------------------------------------------------------- upload notifications
+
+
+def upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return read_table(spark, tables_dir, "upload_events")
+
+
+def newest_file_per_trigger(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    triggers = uploads.upload_triggers(uploads.dedup_events(upload_events(spark, tables_dir)))
+    return uploads.newest_file_per_trigger(triggers, landing_listing(spark, tables_dir), folder)
+
+
+def landing_notification_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    deduped = uploads.dedup_events(upload_events(spark, tables_dir))
+    return uploads.landing_notification_reconciliation(landing_listing(spark, tables_dir), deduped)
+
+
+def upload_delivery_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return uploads.delivery_latency_percentiles(uploads.dedup_events(upload_events(spark, tables_dir)))
