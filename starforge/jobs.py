@@ -24,6 +24,7 @@ from starforge.plans.taxi import (
     trip_view,
 )
 from starforge.functions.codes import passenger_count_for_id
+from starforge.sinks.tables import overwrite_table, publish_tables
 from starforge.sources.tables import read_table
 
 
@@ -356,3 +357,34 @@ def landing_notification_reconciliation(spark: SparkSession, tables_dir: str) ->
 
 def upload_delivery_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
     return uploads.delivery_latency_percentiles(uploads.dedup_events(upload_events(spark, tables_dir)))
+
+
+# ---------------------------------------------------------------- publishing
+
+
+def publish_star_tables(
+    spark: SparkSession,
+    tables_dir: str,
+    namespace: str = "taxi",
+    prefix: str = "t_",
+    if_exists: str = "replace",
+) -> DataFrame:
+    """Builds the star of all trips and publishes its eight tables as ``<namespace>.<prefix><name>``."""
+    star = build_star(trips(spark, tables_dir), TAXI_MODEL)
+    return publish_tables(star.tables, namespace, prefix, if_exists)
+
+
+def trip_record_validation(
+    spark: SparkSession,
+    tables_dir: str,
+    clean_table: str = "trip_records_clean",
+    quarantine_table: str = "trip_records_quarantine",
+) -> DataFrame:
+    """Checks every trip row; clean rows and quarantined rows (with reasons) go to separate tables.
+
+    Returns both tables read back, which together are exactly the input rows.
+    """
+    validated = quality.validate_trips(raw_trips(spark, tables_dir))
+    clean = overwrite_table(validated.where(F.size("reasons") == 0), clean_table)
+    held = overwrite_table(validated.where(F.size("reasons") > 0), quarantine_table)
+    return clean.unionByName(held)
