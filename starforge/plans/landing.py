@@ -148,3 +148,63 @@ def per_file_load_summary(raw_trips: DataFrame, files: DataFrame) -> DataFrame:
         "first_pickup",
         "last_pickup",
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# The landing folder of the stored listing is file:/data/landing/input/.
+
+_IN_FOLDER_SQL = (
+    "starts_with(path, 'file:/data/landing/input/') AND length(path) > length('file:/data/landing/input/') "
+    "AND strpos(substr(path, length('file:/data/landing/input/') + 1), '/') = 0"
+)
+_CANDIDATE_SQL = f"{_IN_FOLDER_SQL} AND ends_with(path, '.csv')"
+
+LIST_LANDING_FILES_SQL = f"SELECT path, modificationTime, length FROM landing_files WHERE {_IN_FOLDER_SQL}"
+
+CSV_LANDING_CANDIDATES_SQL = f"SELECT path, modificationTime, length FROM landing_files WHERE {_CANDIDATE_SQL}"
+
+LATEST_LANDING_FILE_SQL = f"""
+SELECT path, modificationTime, length FROM landing_files WHERE {_CANDIDATE_SQL}
+ORDER BY modificationTime DESC, path LIMIT 1
+"""
+
+LATEST_FILE_TRIPS_SQL = f"""
+SELECT * EXCLUDE (source_file) FROM trip_records
+WHERE source_file = (SELECT path FROM ({LATEST_LANDING_FILE_SQL}) l)
+"""
+
+
+def _parsed(col: str) -> str:
+    from starforge.plans.taxi import _parse_sql
+
+    return _parse_sql(col)
+
+
+PER_FILE_LOAD_SUMMARY_SQL = f"""
+WITH d AS (SELECT *, COUNT(*) AS copies FROM trip_records GROUP BY ALL),
+     f AS (SELECT source_file, SUM(copies) AS rows, SUM(copies - 1) AS repeated_rows,
+                  SUM(CASE WHEN tpep_pickup_datetime IS NOT NULL AND ({_parsed('tpep_pickup_datetime')}) IS NULL THEN copies ELSE 0 END) AS bad_pickup,
+                  MIN({_parsed('tpep_pickup_datetime')}) AS first_pickup, MAX({_parsed('tpep_pickup_datetime')}) AS last_pickup
+           FROM d GROUP BY source_file)
+SELECT l.path, l.modificationTime, l.length, CAST(COALESCE(f.rows, 0) AS BIGINT) AS rows,
+       CAST(COALESCE(f.repeated_rows, 0) AS BIGINT) AS repeated_rows, CAST(COALESCE(f.bad_pickup, 0) AS BIGINT) AS bad_pickup,
+       f.first_pickup, f.last_pickup
+FROM landing_files l LEFT JOIN f ON f.source_file = l.path
+"""
+
+LATE_TRIP_RECORDS_SQL = f"""
+WITH t AS (SELECT l.path, l.modificationTime AS mtime, {_parsed('tpep_pickup_datetime')} AS pick
+           FROM trip_records r JOIN landing_files l ON r.source_file = l.path)
+SELECT path, COUNT(*) AS rows, COUNT(CASE WHEN pick < mtime - INTERVAL 744 HOUR THEN 1 END) AS late_rows,
+       MIN(CASE WHEN pick < mtime - INTERVAL 744 HOUR THEN pick END) AS earliest_pickup
+FROM t GROUP BY path HAVING COUNT(CASE WHEN pick < mtime - INTERVAL 744 HOUR THEN 1 END) > 0
+"""
+
+IMPOSSIBLE_TRIP_TIMES_SQL = f"""
+WITH t AS (SELECT l.path, l.modificationTime AS mtime, {_parsed('tpep_pickup_datetime')} AS pick,
+                  {_parsed('tpep_dropoff_datetime')} AS drop_
+           FROM trip_records r JOIN landing_files l ON r.source_file = l.path)
+SELECT path, COUNT(*) AS impossible_rows,
+       MAX(greatest(CASE WHEN pick > mtime THEN pick END, CASE WHEN drop_ > mtime THEN drop_ END)) AS latest_time
+FROM t WHERE pick > mtime OR drop_ > mtime GROUP BY path
+"""

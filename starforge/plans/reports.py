@@ -13,6 +13,7 @@ from pyspark.sql import functions as F
 
 from starforge.functions.money import exact_mean, exact_sum, fixed, share
 from starforge.functions.timestamps import seconds_between
+from starforge.plans.taxi import MASTER_ROWS_SQL, PARSED_TRIPS_SQL, exact_mean_sql, exact_sum_sql
 
 
 def _rows() -> F.Column:
@@ -341,3 +342,165 @@ def top_routes(trips: DataFrame, n: int = 20) -> DataFrame:
     )
     order = [F.col("trips").desc()] + [F.col(c).asc() for c in ROUTE]
     return _ranked(grouped, n, order).select("rank", *ROUTE, "trips", "mean_fare")
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+# Independent formulations of the reports above, for tests.
+
+_M = f"({MASTER_ROWS_SQL}) m"
+_T = f"({PARSED_TRIPS_SQL}) t"
+
+PAYMENT_TYPE_REVENUE_SQL = f"""
+SELECT payment_type_name, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue,
+       {exact_mean_sql('tip_amount')} AS mean_tip
+FROM {_M} GROUP BY payment_type_name
+"""
+
+DASHBOARD_MONTHLY_SUMMARY_SQL = f"""
+SELECT pick_year, pick_month, payment_type_name, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue,
+       {exact_mean_sql('fare_amount')} AS mean_fare, {exact_mean_sql('tip_amount')} AS mean_tip,
+       {exact_mean_sql('trip_distance')} AS mean_distance
+FROM {_M} GROUP BY pick_year, pick_month, payment_type_name
+"""
+
+TRIPS_BY_PICKUP_HOUR_WEEKDAY_SQL = f"""
+SELECT pick_weekday, pick_hour, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue
+FROM {_M} GROUP BY pick_weekday, pick_hour
+"""
+
+REVENUE_BY_RATE_CODE_SQL = f"""
+SELECT rate_code_name, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue,
+       {exact_mean_sql('fare_amount')} AS mean_fare, {exact_mean_sql('trip_distance')} AS mean_distance
+FROM {_M} GROUP BY rate_code_name
+"""
+
+TIP_RATE_BY_PAYMENT_TYPE_SQL = f"""
+SELECT payment_type_name, COUNT(*) AS trips, COUNT(CASE WHEN tip_amount > 0 THEN 1 END) AS tipped_trips,
+       CAST(SUM(CASE WHEN tip_amount IS NOT NULL AND fare_amount > 0 THEN CAST(tip_amount AS DECIMAL(18,2)) END) AS DOUBLE)
+       / CAST(SUM(CASE WHEN tip_amount IS NOT NULL AND fare_amount > 0 THEN CAST(fare_amount AS DECIMAL(18,2)) END) AS DOUBLE)
+       AS tip_rate
+FROM {_M} GROUP BY payment_type_name
+"""
+
+DAILY_TRIP_REVENUE_SQL = f"""
+SELECT CAST(tpep_pickup_datetime AS DATE) AS pickup_date, COUNT(*) AS trips,
+       {exact_sum_sql('total_amount')} AS revenue, {exact_mean_sql('trip_distance')} AS mean_distance
+FROM {_M} GROUP BY 1
+"""
+
+VENDOR_MONTHLY_REVENUE_SQL = f"""
+SELECT VendorID, pick_year, pick_month, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue,
+       {exact_mean_sql('total_amount')} AS mean_total
+FROM {_M} GROUP BY VendorID, pick_year, pick_month
+"""
+
+DISTANCE_BAND_HISTOGRAM_SQL = f"""
+SELECT CASE WHEN trip_distance < 0 THEN 'negative' WHEN trip_distance = 0 THEN '0'
+            WHEN trip_distance < 1 THEN '0-1' WHEN trip_distance < 2 THEN '1-2' WHEN trip_distance < 5 THEN '2-5'
+            WHEN trip_distance < 10 THEN '5-10' WHEN trip_distance < 30 THEN '10-30'
+            WHEN trip_distance >= 30 THEN '30+' END AS band,
+       COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue
+FROM {_T} GROUP BY 1
+"""
+
+PASSENGER_COUNT_DISTRIBUTION_SQL = f"""
+SELECT passenger_count, COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue,
+       CAST(COUNT(*) AS DOUBLE) / (SELECT COUNT(*) FROM trip_records) AS trip_share
+FROM {_M} GROUP BY passenger_count
+"""
+
+WEEKEND_WEEKDAY_SUMMARY_SQL = f"""
+SELECT CASE WHEN pick_weekday IN (1, 7) THEN 'weekend' WHEN pick_weekday IS NOT NULL THEN 'weekday' END AS day_type,
+       COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue, {exact_mean_sql('trip_distance')} AS mean_distance
+FROM {_M} GROUP BY 1
+"""
+
+HOURLY_PAYMENT_MIX_SQL = f"""
+SELECT pick_hour, COUNT(*) AS trips,
+       CAST(COUNT(CASE WHEN payment_type_name = 'Credit card' THEN 1 END) AS DOUBLE) / COUNT(*) AS card_share,
+       CAST(COUNT(CASE WHEN payment_type_name = 'Cash' THEN 1 END) AS DOUBLE) / COUNT(*) AS cash_share
+FROM {_M} GROUP BY pick_hour
+"""
+
+REFUND_SUMMARY_SQL = f"""
+SELECT payment_type_name, COUNT(CASE WHEN total_amount < 0 THEN 1 END) AS refund_trips,
+       CAST(SUM(CASE WHEN total_amount < 0 THEN CAST(total_amount AS DECIMAL(18,2)) END) AS DOUBLE) AS refund_total,
+       CAST(COUNT(CASE WHEN total_amount < 0 THEN 1 END) AS DOUBLE) / COUNT(*) AS share
+FROM {_M} GROUP BY payment_type_name HAVING COUNT(CASE WHEN total_amount < 0 THEN 1 END) > 0
+"""
+
+FARE_PER_MILE_BY_RATE_CODE_SQL = f"""
+SELECT rate_code_name, COUNT(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN 1 END) AS usable_trips,
+       CAST(SUM(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN CAST(fare_amount AS DECIMAL(18,2)) END) AS DOUBLE)
+       / CAST(SUM(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN CAST(trip_distance AS DECIMAL(18,2)) END) AS DOUBLE)
+       AS fare_per_mile
+FROM {_M} GROUP BY rate_code_name
+"""
+
+AIRPORT_TRIPS_BY_MONTH_SQL = f"""
+SELECT rate_code_name, pick_year, pick_month, COUNT(*) AS trips, {exact_mean_sql('total_amount')} AS mean_total
+FROM {_M} WHERE RatecodeID IN (2, 3) GROUP BY rate_code_name, pick_year, pick_month
+"""
+
+_DURATION_US = "(epoch_us(tpep_dropoff_datetime) - epoch_us(tpep_pickup_datetime))"
+
+TRIP_DURATION_BY_VENDOR_SQL = f"""
+SELECT VendorID, COUNT(*) AS trips, COUNT({_DURATION_US}) AS timed_trips,
+       COUNT(CASE WHEN {_DURATION_US} < 0 THEN 1 END) AS negative_trips,
+       MIN({_DURATION_US} / 1000000.0) AS min_seconds, MAX({_DURATION_US} / 1000000.0) AS max_seconds,
+       CAST(SUM({_DURATION_US}) AS DOUBLE) / 1000000.0 / NULLIF(COUNT({_DURATION_US}), 0) AS mean_seconds
+FROM {_T} GROUP BY VendorID
+"""
+
+HOURLY_AVERAGE_SPEED_SQL = f"""
+SELECT CAST(hour(tpep_pickup_datetime) AS INTEGER) AS pick_hour, COUNT(*) AS usable_trips,
+       {exact_sum_sql('trip_distance')} / (CAST(SUM({_DURATION_US}) AS DOUBLE) / 3600000000.0) AS mph
+FROM {_T}
+WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_datetime AND trip_distance > 0
+GROUP BY 1
+"""
+
+STORE_AND_FORWARD_SHARE_BY_VENDOR_SQL = """
+SELECT VendorID, COUNT(*) AS trips, COUNT(store_and_fwd_flag) AS flagged_trips,
+       COUNT(CASE WHEN upper(trim(store_and_fwd_flag)) = 'Y' THEN 1 END) AS stored_trips,
+       CAST(COUNT(CASE WHEN upper(trim(store_and_fwd_flag)) = 'Y' THEN 1 END) AS DOUBLE)
+       / NULLIF(COUNT(store_and_fwd_flag), 0) AS stored_share
+FROM trip_records GROUP BY VendorID
+"""
+
+ZERO_COORDINATE_SHARE_BY_MONTH_SQL = f"""
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pick_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS pick_month,
+       COUNT(*) AS trips, COUNT(CASE WHEN pickup_longitude = 0 AND pickup_latitude = 0 THEN 1 END) AS zero_point_trips,
+       CAST(COUNT(CASE WHEN pickup_longitude = 0 AND pickup_latitude = 0 THEN 1 END) AS DOUBLE) / COUNT(*) AS zero_share
+FROM {_T} GROUP BY 1, 2
+"""
+
+MONTHLY_DISTINCT_PICKUP_POINTS_SQL = f"""
+SELECT CAST(year(tpep_pickup_datetime) AS INTEGER) AS pick_year, CAST(month(tpep_pickup_datetime) AS INTEGER) AS pick_month,
+       COUNT(DISTINCT CASE WHEN pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
+                           THEN CAST(pickup_longitude + 0.0 AS VARCHAR) || ',' || CAST(pickup_latitude + 0.0 AS VARCHAR) END) AS points,
+       COUNT(*) AS trips
+FROM {_T} GROUP BY 1, 2
+"""
+
+TOP_PICKUP_LOCATIONS_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_longitude, pickup_latitude) AS INTEGER) AS rank,
+       pickup_longitude, pickup_latitude, trips, revenue
+FROM (SELECT pickup_longitude + 0.0 AS pickup_longitude, pickup_latitude + 0.0 AS pickup_latitude,
+             COUNT(*) AS trips, {exact_sum_sql('total_amount')} AS revenue
+      FROM trip_records WHERE pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL GROUP BY 1, 2) p
+QUALIFY rank <= 10
+"""
+
+TOP_ROUTES_SQL = f"""
+SELECT CAST(row_number() OVER (ORDER BY trips DESC, pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude) AS INTEGER) AS rank,
+       pickup_longitude, pickup_latitude, dropoff_longitude, dropoff_latitude, trips, mean_fare
+FROM (SELECT pickup_longitude + 0.0 AS pickup_longitude, pickup_latitude + 0.0 AS pickup_latitude,
+             dropoff_longitude + 0.0 AS dropoff_longitude, dropoff_latitude + 0.0 AS dropoff_latitude,
+             COUNT(*) AS trips, {exact_mean_sql('fare_amount')} AS mean_fare
+      FROM trip_records
+      WHERE pickup_longitude IS NOT NULL AND pickup_latitude IS NOT NULL
+        AND dropoff_longitude IS NOT NULL AND dropoff_latitude IS NOT NULL
+      GROUP BY 1, 2, 3, 4) r
+QUALIFY rank <= 20
+"""

@@ -135,3 +135,49 @@ def delivery_latency_percentiles(deduped: DataFrame, accuracy: int = 10_000) ->
         F.col("_p")[1].alias("p95"),
         F.col("_p")[2].alias("p99"),
     )
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+UPLOAD_EVENT_DEDUP_SQL = """
+SELECT event_id, arg_min(bucket, delivered_at) AS bucket, arg_min(name, delivered_at) AS name,
+       arg_min(event_type, delivered_at) AS event_type, arg_min(generation, delivered_at) AS generation,
+       arg_min(size, delivered_at) AS size, arg_min(time_created, delivered_at) AS time_created,
+       MIN(delivered_at) AS delivered_at
+FROM upload_events GROUP BY event_id
+"""
+
+UPLOAD_TRIGGERS_SQL = f"""
+SELECT event_id, 'file:/data/' || bucket || '/' || name AS path, generation, delivered_at
+FROM ({UPLOAD_EVENT_DEDUP_SQL}) e
+WHERE event_type = 'OBJECT_FINALIZE' AND bucket = 'landing' AND starts_with(name, 'input/')
+  AND length(name) > 6 AND strpos(substr(name, 7), '/') = 0 AND ends_with(name, '.csv')
+"""
+
+NEWEST_FILE_PER_TRIGGER_SQL = f"""
+WITH tr AS ({UPLOAD_TRIGGERS_SQL}),
+     c AS (SELECT * FROM landing_files
+           WHERE starts_with(path, 'file:/data/landing/input/') AND length(path) > 25
+             AND strpos(substr(path, 26), '/') = 0 AND ends_with(path, '.csv')),
+     ch AS (SELECT tr.event_id, tr.delivered_at,
+                   (SELECT struct_pack(path := c.path, mt := c.modificationTime, len := c.length) FROM c
+                    WHERE c.modificationTime <= tr.delivered_at ORDER BY c.modificationTime DESC, c.path LIMIT 1) AS pick
+            FROM tr)
+SELECT event_id, delivered_at, pick.path AS chosen_path,
+       COALESCE(pick IS NOT NULL AND pick IS DISTINCT FROM lag(pick) OVER (ORDER BY delivered_at, event_id), FALSE) AS rebuild
+FROM ch
+"""
+
+LANDING_NOTIFICATION_RECONCILIATION_SQL = f"""
+WITH e AS (SELECT 'file:/data/' || bucket || '/' || name AS path, event_id, event_type FROM ({UPLOAD_EVENT_DEDUP_SQL}) d),
+     p AS (SELECT path, COUNT(DISTINCT CASE WHEN event_type = 'OBJECT_FINALIZE' THEN event_id END) AS finalize_events,
+                  COUNT(DISTINCT CASE WHEN event_type = 'OBJECT_DELETE' THEN event_id END) AS delete_events,
+                  COUNT(DISTINCT CASE WHEN event_type NOT IN ('OBJECT_FINALIZE', 'OBJECT_DELETE') THEN event_id END) AS other_events
+           FROM e GROUP BY path),
+     j AS (SELECT COALESCE(l.path, p.path) AS path, l.path IS NOT NULL AS listed,
+                  CAST(COALESCE(p.finalize_events, 0) AS BIGINT) AS finalize_events,
+                  CAST(COALESCE(p.delete_events, 0) AS BIGINT) AS delete_events,
+                  CAST(COALESCE(p.other_events, 0) AS BIGINT) AS other_events
+           FROM landing_files l FULL OUTER JOIN p ON l.path = p.path)
+SELECT * FROM j WHERE NOT listed OR finalize_events = 0
+"""
