@@ -25,16 +25,18 @@ from starforge.plans.taxi import (
 )
 from starforge.functions.codes import passenger_count_for_id
 from starforge.sinks.tables import overwrite_table, publish_tables
-from starforge.sources.tables import read_table
+from starforge.sources.tables import balanced, read_table
+from starforge.operators.lookup import ROW_SALT, with_row_salt
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    return read_table(spark, tables_dir, "trip_records")
+    """All trip rows as stored (20 columns, times as text)."""
+    return balanced(read_table(spark, tables_dir, "trip_records"))
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """All trip rows, 19 columns, times parsed."""
-    return prepare_trips(raw_trips(spark, tables_dir))
+    """All trip rows, 19 columns, times parsed, plus the row salt taken at the scan (see ``operators.lookup``)."""
+    return prepare_trips(balanced(with_row_salt(read_table(spark, tables_dir, "trip_records"))))
 
 
 def master_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -295,7 +297,7 @@ def star_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalizes with null-safe ids, denormalizes, and compares with the parsed input as bags."""
     parsed = trips(spark, tables_dir)
     master = denormalized(build_star(parsed, TAXI_MODEL, null_safe=True))
-    return quality.star_round_trip_check(parsed, master)
+    return quality.star_round_trip_check(parsed.drop(ROW_SALT), master)
 
 
 # ---------------------------------------------------------------- landing folder

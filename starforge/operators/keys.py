@@ -10,8 +10,9 @@ through one task:
 2. record each row's partition and its position inside the partition;
 3. write the result to the shared checkpoint folder, because range bounds are
    sampled and a recomputation could cut the slices differently;
-4. count rows per partition (one small row per partition) and add each
-   partition's running offset back with a broadcast join.
+4. count rows per partition (one small row per partition, brought to the
+   driver) and add each partition's running offset, looked up in an array
+   literal indexed by partition id.
 
 The ids depend only on the set of keys, never on how the input was split.
 """
@@ -31,14 +32,16 @@ _ROW_NUMBER_MASK = (1 << 33) - 1
 
 PART = "_sf_part"
 POS = "_sf_pos"
+PINNED = "_sf_pinned"
 
 
 @dataclass(frozen=True)
 class KeyedTable:
-    """A materialized table with surrogate ids and its exact row count."""
+    """A materialized table with surrogate ids, its exact row count and a summed column."""
 
     df: DataFrame
     rows: int
+    total: int | None = None  # sum of ``sum_col`` over all rows, when asked for
 
 
 def dense_ids(
@@ -48,23 +51,20 @@ def dense_ids(
     *,
     start: int = 0,
     pinned_id: Column | None = None,
+    sum_col: str | None = None,
     label: str = "keys",
 ) -> KeyedTable:
     """Add ``id_col``: ``start`` + the rank of each key among the unpinned keys.
 
     ``keys_df`` must hold each key once. Rows where ``pinned_id`` is not NULL keep
     that id instead and do not use up a number; the caller makes sure pinned ids
-    and ``start`` do not collide.
+    and ``start`` do not collide. ``sum_col`` (optional) is summed in the same
+    pass that counts rows, e.g. to learn how many input rows the keys stand for.
     """
-    spark = keys_df.sparkSession
     order = [F.col(c).asc_nulls_first() for c in key_cols]
-    staged = keys_df
-    within: list[Column] = []
-    if pinned_id is not None:
-        staged = staged.withColumn("_sf_pinned", pinned_id.cast("long"))
-        # Pinned rows sort last inside each partition so unpinned positions stay contiguous.
-        within.append(F.col("_sf_pinned").isNotNull())
-    within.extend(order)
+    staged = keys_df.withColumn(PINNED, pinned_id.cast("long") if pinned_id is not None else F.lit(None).cast("long"))
+    # Pinned rows sort last inside each partition so unpinned positions stay contiguous.
+    within = [F.col(PINNED).isNotNull()] + order
     ranged = (
         staged.repartitionByRange(*order)
         .sortWithinPartitions(*within)
@@ -73,24 +73,23 @@ def dense_ids(
     )
     stored = materialize(ranged, label)
 
-    unpinned = stored if pinned_id is None else stored.filter(F.col("_sf_pinned").isNull())
+    aggs = [F.count(F.when(F.col(PINNED).isNull(), F.lit(1))).alias("n"), F.count(F.lit(1)).alias("all")]
+    if sum_col:
+        aggs.append(F.sum(sum_col).alias("s"))
     # One row per partition: bounded by the partition count, safe to bring to the driver.
-    counts = sorted(
-        (r[0], r[1]) for r in unpinned.groupBy(PART).agg(F.count(F.lit(1))).collect()
-    )
-    offsets, running = [], start
-    for part, n in counts:
-        offsets.append((part, running))
-        running += n
-    total = running - start + (0 if pinned_id is None else stored.filter(F.col("_sf_pinned").isNotNull()).count())
-
-    offset_df = spark.createDataFrame(offsets, f"{PART} int, _sf_offset long")
-    numbered = stored.join(F.broadcast(offset_df), PART, "left")
-    new_id = F.col("_sf_offset") + F.col(POS)
-    if pinned_id is not None:
-        new_id = F.coalesce(F.col("_sf_pinned"), new_id)
-    out = numbered.withColumn(id_col, new_id.cast("long")).drop(PART, POS, "_sf_offset", "_sf_pinned")
-    return KeyedTable(out, total)
+    per_part = sorted(stored.groupBy(PART).agg(*aggs).collect(), key=lambda r: r[PART])
+    offsets = [0] * ((per_part[-1][PART] + 1) if per_part else 1)
+    running = start
+    for r in per_part:
+        offsets[r[PART]] = running
+        running += r["n"]
+    rows = sum(r["all"] for r in per_part)
+    total = sum(r["s"] or 0 for r in per_part) if sum_col else None
+
+    offset = F.element_at(F.array(*[F.lit(o).cast("long") for o in offsets]), F.col(PART) + 1)
+    new_id = F.coalesce(F.col(PINNED), offset + F.col(POS))
+    out = stored.withColumn(id_col, new_id.cast("long")).drop(PART, POS, PINNED)
+    return KeyedTable(out, rows, total)
 
 
 def dense_rank_ids(df: DataFrame, key_cols: Sequence[str], id_col: str, *, label: str = "keys") -> DataFrame:

@@ -11,6 +11,7 @@ shuffle-joined with hot keys resolved by broadcast and salted.
 from __future__ import annotations
 
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 from dataclasses import dataclass, field
 
 from pyspark.sql import DataFrame
@@ -37,6 +38,14 @@ class BuiltDimension:
     table: DataFrame  # declared columns, in order
     rows: int  # exact row count
     hot: DataFrame | None  # dimension rows whose key carries many input rows (bounded)
+    counted: DataFrame | None = None  # declared columns plus the input rows per key
+    input_rows: int | None = None  # input rows the dimension was built from
+
+    def with_hot_keys(self, total_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> "BuiltDimension":
+        """Name the keys holding at least ``total_rows / max_hot_keys`` input rows (at most ``max_hot_keys``)."""
+        threshold = hot_threshold(total_rows, max_hot_keys)
+        hot = self.counted.filter(F.col(ROWS) >= threshold).select(*self.table.columns)
+        return BuiltDimension(self.table, self.rows, hot, self.counted, self.input_rows)
 
 
 @dataclass
@@ -79,16 +88,29 @@ def build_dimension(
         dim.id_col,
         start=dim.start_id,
         pinned_id=dim.pinned_id() if dim.pinned_id else None,
+        sum_col=ROWS,
         label=dim.name,
     )
     stored = keyed.df
     if dim.attributes:
         stored = stored.withColumns(dict(dim.attributes()))
-    hot = None
-    if total_rows is not None:
-        threshold = hot_threshold(total_rows, max_hot_keys)
-        hot = stored.filter(F.col(ROWS) >= threshold).select(*dim.columns)
-    return BuiltDimension(stored.select(*dim.columns), keyed.rows, hot)
+    built = BuiltDimension(stored.select(*dim.columns), keyed.rows, None, stored, keyed.total)
+    return built.with_hot_keys(total_rows, max_hot_keys) if total_rows is not None else built
+
+
+def build_dimensions(rows: DataFrame, model: StarModel, *, max_hot_keys: int = MAX_HOT_KEYS) -> dict[str, BuiltDimension]:
+    """All dimensions of ``model``, built concurrently.
+
+    The builds are independent Spark jobs; submitting them from a thread pool
+    lets small dimensions share the cluster with large ones instead of queueing
+    behind them. The input row count falls out of the builds (every dimension
+    accounts for every row), so no separate counting pass is needed.
+    """
+    with ThreadPoolExecutor(max_workers=len(model.dimensions)) as pool:
+        futures = {d.name: pool.submit(build_dimension, rows, d) for d in model.dimensions}
+        built = {name: f.result() for name, f in futures.items()}
+    total = next(iter(built.values())).input_rows or 0
+    return {name: b.with_hot_keys(total, max_hot_keys) for name, b in built.items()}
 
 
 def build_fact(
@@ -133,8 +155,7 @@ def star_schema(
     Each dimension is computed once and the same materialized copy feeds both
     the returned table and the fact's lookups, so every fact id matches.
     """
-    total = rows.count()
-    dims = {d.name: build_dimension(rows, d, total, max_hot_keys=max_hot_keys) for d in model.dimensions}
+    dims = build_dimensions(rows, model, max_hot_keys=max_hot_keys)
     fact_salted = build_fact(rows, model, dims, null_safe=null_safe, broadcast_max_rows=broadcast_max_rows)
     return Star(
         model=model,

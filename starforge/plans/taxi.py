@@ -24,6 +24,7 @@ from starforge.functions.codes import (
     rate_code_label,
 )
 from starforge.functions.timestamps import CALENDAR_PARTS, calendar_parts, parse_trip_time
+from starforge.operators.lookup import ROW_SALT
 from starforge.plans.model import Dimension, StarModel
 
 PICKUP = "tpep_pickup_datetime"
@@ -64,8 +65,8 @@ PART_NAMES = tuple(f"{p}_{s}" for p in ("pick", "drop") for s in ("hour", "day",
 def prepare_trips(raw: DataFrame) -> DataFrame:
     """The 19 trip columns with both times parsed to ``timestamp_ntz``.
 
-    Extra columns (such as the source file) are dropped; a missing column is an
-    analysis error.
+    Extra columns (such as the source file) are dropped, except a row salt
+    taken at the scan; a missing column is an analysis error.
     """
     cols = []
     for name in TRIP_COLUMN_NAMES:
@@ -73,6 +74,8 @@ def prepare_trips(raw: DataFrame) -> DataFrame:
             cols.append(parse_trip_time(F.col(name)).alias(name))
         else:
             cols.append(F.col(name))
+    if ROW_SALT in raw.columns:
+        cols.append(F.col(ROW_SALT))
     return raw.select(*cols)
 
 

@@ -9,6 +9,21 @@ def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
+def balanced(df: DataFrame) -> DataFrame:
+    """Spread a scan that yields fewer partitions than the session can run at once.
+
+    A small table stored as one row group is read by a single task, which then
+    also does all per-row work (time parsing, partial aggregation). Below the
+    session's default parallelism the scan is spread round-robin (Spark sorts
+    before a round-robin repartition, so a retried task routes rows the same
+    way). Large inputs already split into many partitions and are left alone.
+    """
+    target = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < target:
+        return df.repartition(target)
+    return df
+
+
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``tables_dir``; filters and projections push into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))
