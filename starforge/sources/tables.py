@@ -3,6 +3,9 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+
+_SCAN_POS = "_sf_scan_pos"
 
 
 def table_path(tables_dir: str, name: str) -> str:
@@ -14,14 +17,16 @@ def balanced(df: DataFrame) -> DataFrame:
 
     A small table stored as one row group is read by a single task, which then
     also does all per-row work (time parsing, partial aggregation). Below the
-    session's default parallelism the scan is spread round-robin (Spark sorts
-    before a round-robin repartition, so a retried task routes rows the same
-    way). Large inputs already split into many partitions and are left alone.
+    session's default parallelism the rows are hash-partitioned on their
+    position in the scan: positions are fixed for a given file, so a retried
+    task routes every row as before, and unlike a round-robin repartition no
+    sort is needed to make that so. Large inputs already split into many
+    partitions and are left alone.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
-    if df.rdd.getNumPartitions() < target:
-        return df.repartition(target)
-    return df
+    if df.rdd.getNumPartitions() >= target:
+        return df
+    return df.withColumn(_SCAN_POS, F.monotonically_increasing_id()).repartition(target, _SCAN_POS).drop(_SCAN_POS)
 
 
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
