@@ -21,6 +21,7 @@ from starforge.plans.taxi import (
     PICKUP,
     TAXI_MODEL,
     prepare_trips,
+    star_counts_sql,
     trip_view,
 )
 from starforge.functions.codes import passenger_count_for_id
@@ -390,3 +391,8 @@ def trip_record_validation(
     clean = overwrite_table(validated.where(F.size("reasons") == 0), clean_table)
     held = overwrite_table(validated.where(F.size("reasons") > 0), quarantine_table)
     return clean.unionByName(held)
+
+
+# ---------------------------------------------------------------- reference SQL (DuckDB)
+
+PUBLISH_STAR_TABLES_SQL = f"SELECT 't_' || table_name AS table_name, row_count FROM ({star_counts_sql()}) s"
