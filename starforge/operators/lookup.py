@@ -3,8 +3,9 @@
 A lookup fetches columns (usually a surrogate id) from a table holding each key
 once. Three plans, chosen from facts rather than guesses:
 
-* the lookup table's exact row count is at most ``broadcast_max_rows``: broadcast
-  it, and the big side is never shuffled;
+* the lookup table's size, its exact row count times the fixed widths of the
+  columns the join needs, is at most ``broadcast_max_bytes``: broadcast it, and
+  the big side is never shuffled;
 * otherwise a shuffle join, where the keys that carry many rows (``hot``, a set
   whose size is bounded by construction) are first resolved by a broadcast join,
   and those rows, like rows whose key can never match (a NULL part under plain
@@ -27,9 +28,29 @@ from pyspark.sql import functions as F
 
 ROW_SALT = "_sf_row_salt"
 SALT_BUCKETS = 64
-BROADCAST_MAX_ROWS = 1_000_000
+BROADCAST_MAX_BYTES = 64 * 1024 * 1024
 MAX_HOT_KEYS = 1000
 
+# Bytes per value by type, as Spark's row format stores them, plus a per-row allowance.
+_TYPE_BYTES = {"boolean": 1, "byte": 1, "short": 2, "int": 4, "date": 4, "float": 4}
+_DEFAULT_BYTES = 8
+_STRING_BYTES = 32
+_ROW_OVERHEAD = 24
+
+
+def estimated_bytes(df: DataFrame, rows: int) -> int:
+    """Upper estimate of ``rows`` rows of ``df`` held in a broadcast hash table."""
+    width = _ROW_OVERHEAD
+    for field in df.schema.fields:
+        name = field.dataType.typeName()
+        width += _STRING_BYTES if name in ("string", "binary") else _TYPE_BYTES.get(name, _DEFAULT_BYTES)
+    return rows * width
+
+
+def fits_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_MAX_BYTES) -> bool:
+    """True when ``rows`` (an exact count) rows of ``df`` are small enough to broadcast."""
+    return rows is not None and estimated_bytes(df, rows) <= limit
+
 
 def with_row_salt(df: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
     """Add a per-row spread value in [0, buckets).
@@ -65,7 +86,7 @@ def lookup(
     null_safe: bool = False,
     table_rows: int | None = None,
     hot: DataFrame | None = None,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     name: str = "lk",
 ) -> DataFrame:
     """Left-join ``table`` onto ``left`` by key and add the ``take`` columns.
@@ -83,7 +104,7 @@ def lookup(
     )
     cond = _key_condition(left_keys, tmp_keys, null_safe)
 
-    if table_rows is not None and table_rows <= broadcast_max_rows:
+    if fits_broadcast(right, table_rows, broadcast_max_bytes):
         return left.join(F.broadcast(right), cond, "left").drop(*tmp_keys)
 
     out = left

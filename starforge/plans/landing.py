@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import is_unparsed, parse_trip_time
-from starforge.operators.lookup import BROADCAST_MAX_ROWS, hot_threshold, lookup, with_row_salt
+from starforge.operators.lookup import fits_broadcast, hot_threshold, lookup, with_row_salt
 from starforge.plans.taxi import DROPOFF, PICKUP
 
 CSV_SUFFIX = ".csv"
@@ -71,7 +71,7 @@ def _attach_file(trips: DataFrame, files: DataFrame) -> DataFrame:
     files = files.select("path", "modificationTime")
     rows = files.count()
     hot = None
-    if rows > BROADCAST_MAX_ROWS:
+    if not fits_broadcast(files, rows):
         counts = trips.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
         total = trips.count()
         frequent = counts.where(F.col("_n") >= hot_threshold(total)).select(F.col("source_file").alias("path"))

@@ -19,7 +19,8 @@ from pyspark.sql import functions as F
 
 from starforge.operators.keys import dense_ids
 from starforge.operators.lookup import (
-    BROADCAST_MAX_ROWS,
+    BROADCAST_MAX_BYTES,
+    fits_broadcast,
     MAX_HOT_KEYS,
     ROW_SALT,
     hot_threshold,
@@ -119,7 +120,7 @@ def build_fact(
     dims: Mapping[str, BuiltDimension],
     *,
     null_safe: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """Input rows with natural keys replaced by ids; keeps the row salt column."""
     t = rows if ROW_SALT in rows.columns else with_row_salt(rows)
@@ -136,7 +137,7 @@ def build_fact(
             null_safe=null_safe,
             table_rows=built.rows,
             hot=built.hot,
-            broadcast_max_rows=broadcast_max_rows,
+            broadcast_max_bytes=broadcast_max_bytes,
             name=dim.name,
         )
     return t.select(*model.fact_columns, ROW_SALT)
@@ -147,7 +148,7 @@ def star_schema(
     model: StarModel,
     *,
     null_safe: bool = False,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> Star:
     """Normalize prepared input rows into the dimensions and fact of ``model``.
@@ -156,14 +157,14 @@ def star_schema(
     the returned table and the fact's lookups, so every fact id matches.
     """
     dims = build_dimensions(rows, model, max_hot_keys=max_hot_keys)
-    fact_salted = build_fact(rows, model, dims, null_safe=null_safe, broadcast_max_rows=broadcast_max_rows)
+    fact_salted = build_fact(rows, model, dims, null_safe=null_safe, broadcast_max_bytes=broadcast_max_bytes)
     return Star(
         model=model,
         dimensions=dims,
         fact=fact_salted.drop(ROW_SALT),
         fact_salted=fact_salted,
         null_safe=null_safe,
-        options={"broadcast_max_rows": broadcast_max_rows, "max_hot_keys": max_hot_keys},
+        options={"broadcast_max_bytes": broadcast_max_bytes, "max_hot_keys": max_hot_keys},
     )
 
 
@@ -189,7 +190,7 @@ def denormalize(
     model: StarModel,
     dims: Mapping[str, BuiltDimension],
     *,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
 ) -> DataFrame:
     """One wide row per fact row: each id replaced by its dimension's columns.
 
@@ -210,17 +211,17 @@ def denormalize(
             null_safe=False,
             table_rows=built.rows,
             hot=built.hot,
-            broadcast_max_rows=broadcast_max_rows,
+            broadcast_max_bytes=broadcast_max_bytes,
             name=f"m_{dim.name}",
         )
     return t.select(*model.master_columns)
 
 
-def master_table(star: Star, *, broadcast_max_rows: int | None = None) -> DataFrame:
+def master_table(star: Star, *, broadcast_max_bytes: int | None = None) -> DataFrame:
     """Denormalize a star built in this session (see ``denormalize``)."""
-    limit = broadcast_max_rows or star.options.get("broadcast_max_rows", BROADCAST_MAX_ROWS)
+    limit = broadcast_max_bytes or star.options.get("broadcast_max_bytes", BROADCAST_MAX_BYTES)
     fact = star.fact_salted if star.fact_salted is not None else star.fact
-    return denormalize(fact, star.model, star.dimensions, broadcast_max_rows=limit)
+    return denormalize(fact, star.model, star.dimensions, broadcast_max_bytes=limit)
 
 
 def load_dimensions(
@@ -228,7 +229,7 @@ def load_dimensions(
     model: StarModel,
     fact: DataFrame,
     *,
-    broadcast_max_rows: int = BROADCAST_MAX_ROWS,
+    broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
     max_hot_keys: int = MAX_HOT_KEYS,
 ) -> dict[str, BuiltDimension]:
     """Wrap stored dimension tables for ``denormalize``: exact counts, and hot ids
@@ -239,7 +240,7 @@ def load_dimensions(
         table = tables[dim.name].select(*dim.columns)
         rows = table.count()
         hot = None
-        if rows > broadcast_max_rows:
+        if not fits_broadcast(table, rows, broadcast_max_bytes):
             total = fact.count() if total is None else total
             hot = hot_ids(fact, table, dim.id_col, total, max_hot_keys)
         out[dim.name] = BuiltDimension(table, rows, hot)

@@ -15,6 +15,7 @@ from __future__ import annotations
 
 import uuid
 from collections.abc import Mapping
+from concurrent.futures import ThreadPoolExecutor
 
 from pyspark.sql import DataFrame, SparkSession
 
@@ -82,7 +83,10 @@ def publish_tables(
         if existing:
             raise TableExistsError(f"tables exist: {', '.join(existing)}")
     base = base_location or snapshot_base(spark)
-    staged = {name: _stage(df, base, targets[name]) for name, df in tables.items()}
+    # The writes are independent jobs; running them side by side lets small tables share the cluster with the fact.
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(_stage, df, base, targets[name]) for name, df in tables.items()}
+        staged = {name: f.result() for name, f in futures.items()}
     for name, df in tables.items():
         _switch(spark, targets[name], staged[name], df)
     counts = [(prefix + name, spark.table(targets[name]).count()) for name in tables]

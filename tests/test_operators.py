@@ -80,7 +80,7 @@ def test_dense_ids_with_pinned_values_and_start(spark):
     assert keyed.rows == 8
 
 
-def _lookup_rows(spark, *, broadcast_max_rows, hot, null_safe):
+def _lookup_rows(spark, *, broadcast_max_bytes, hot, null_safe):
     # made-up trips: one hot point holding most rows, NULL and half-NULL points, a -0.0
     trips = spark.createDataFrame(
         [(0.0, 0.0, i) for i in range(40)]
@@ -100,16 +100,16 @@ def _lookup_rows(spark, *, broadcast_max_rows, hot, null_safe):
         null_safe=null_safe,
         table_rows=5,
         hot=hot_df,
-        broadcast_max_rows=broadcast_max_rows,
+        broadcast_max_bytes=broadcast_max_bytes,
     )
     return sorted((r["n"], r["id"]) for r in out.drop(ROW_SALT).collect())
 
 
 @pytest.mark.parametrize("null_safe", [False, True])
 def test_lookup_plans_agree(spark, null_safe):
-    broadcast = _lookup_rows(spark, broadcast_max_rows=10, hot=False, null_safe=null_safe)
-    shuffled = _lookup_rows(spark, broadcast_max_rows=0, hot=False, null_safe=null_safe)
-    salted = _lookup_rows(spark, broadcast_max_rows=0, hot=True, null_safe=null_safe)
+    broadcast = _lookup_rows(spark, broadcast_max_bytes=1 << 20, hot=False, null_safe=null_safe)
+    shuffled = _lookup_rows(spark, broadcast_max_bytes=0, hot=False, null_safe=null_safe)
+    salted = _lookup_rows(spark, broadcast_max_bytes=0, hot=True, null_safe=null_safe)
     assert broadcast == shuffled == salted
     ids = dict(broadcast)
     assert len(broadcast) == 46 and ids[0] == 10 and ids[100] == 10 and ids[103] == 13
