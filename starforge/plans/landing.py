@@ -13,7 +13,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import is_unparsed, parse_trip_time
-from starforge.operators.lookup import fits_broadcast, hot_threshold, lookup, with_row_salt
+from starforge.operators.lookup import BROADCAST_MAX_BYTES, fits_broadcast, hot_threshold, lookup, with_row_salt
 from starforge.plans.taxi import DROPOFF, PICKUP
 
 CSV_SUFFIX = ".csv"
@@ -62,7 +62,7 @@ def latest_path(listing: DataFrame, folder: str) -> str:
     return latest_file(listing, folder).first()["path"]
 
 
-def _attach_file(trips: DataFrame, files: DataFrame) -> DataFrame:
+def _attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
     """Trip rows with their file's modificationTime, via a skew-aware lookup.
 
     The listing is broadcast when its exact row count allows; otherwise files
@@ -71,7 +71,7 @@ def _attach_file(trips: DataFrame, files: DataFrame) -> DataFrame:
     files = files.select("path", "modificationTime")
     rows = files.count()
     hot = None
-    if not fits_broadcast(files, rows):
+    if not fits_broadcast(files, rows, broadcast_max_bytes):
         counts = trips.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
         total = trips.count()
         frequent = counts.where(F.col("_n") >= hot_threshold(total)).select(F.col("source_file").alias("path"))
@@ -84,13 +84,17 @@ def _attach_file(trips: DataFrame, files: DataFrame) -> DataFrame:
         {"modificationTime": "_file_time", "path": "_file_path"},
         table_rows=rows,
         hot=hot,
+        broadcast_max_bytes=broadcast_max_bytes,
         name="file",
     )
 
 
-def late_trip_records(raw_trips: DataFrame, files: DataFrame, days: int = LATE_AFTER_DAYS) -> DataFrame:
+def late_trip_records(
+    raw_trips: DataFrame, files: DataFrame, days: int = LATE_AFTER_DAYS, broadcast_max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
     """Per file, trips picked up more than ``days`` x 24 hours before the file was written."""
-    t = _attach_file(raw_trips.select("source_file", PICKUP), files).where(F.col("_file_path").isNotNull())
+    t = _attach_file(raw_trips.select("source_file", PICKUP), files, broadcast_max_bytes)
+    t = t.where(F.col("_file_path").isNotNull())
     pick = parse_trip_time(PICKUP)
     late = pick < (F.col("_file_time") - F.expr(f"INTERVAL {days * 24} HOURS"))
     return (
@@ -104,11 +108,12 @@ def late_trip_records(raw_trips: DataFrame, files: DataFrame, days: int = LATE_A
     )
 
 
-def impossible_trip_times(raw_trips: DataFrame, files: DataFrame) -> DataFrame:
+def impossible_trip_times(
+    raw_trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES
+) -> DataFrame:
     """Per file, trips whose pickup or dropoff lies after the file was written."""
-    t = _attach_file(raw_trips.select("source_file", PICKUP, DROPOFF), files).where(
-        F.col("_file_path").isNotNull()
-    )
+    t = _attach_file(raw_trips.select("source_file", PICKUP, DROPOFF), files, broadcast_max_bytes)
+    t = t.where(F.col("_file_path").isNotNull())
     pick, drop = parse_trip_time(PICKUP), parse_trip_time(DROPOFF)
     mtime = F.col("_file_time")
     pick_bad, drop_bad = pick > mtime, drop > mtime
