@@ -25,7 +25,7 @@ from starforge.plans.taxi import (
     trip_view,
 )
 from starforge.functions.codes import passenger_count_for_id
-from starforge.sinks.tables import overwrite_table, publish_tables
+from starforge.sinks.tables import overwrite_split, publish_tables
 from starforge.sources.tables import balanced, read_table
 from starforge.operators.lookup import ROW_SALT, with_row_salt
 
@@ -388,8 +388,8 @@ def trip_record_validation(
     Returns both tables read back, which together are exactly the input rows.
     """
     validated = quality.validate_trips(raw_trips(spark, tables_dir))
-    clean = overwrite_table(validated.where(F.size("reasons") == 0), clean_table)
-    held = overwrite_table(validated.where(F.size("reasons") > 0), quarantine_table)
+    flagged = validated.withColumn("quarantined", F.size("reasons") > 0)
+    held, clean = overwrite_split(flagged, "quarantined", quarantine_table, clean_table)
     return clean.unionByName(held)
 
 

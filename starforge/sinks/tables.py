@@ -91,3 +91,25 @@ def publish_tables(
         _switch(spark, targets[name], staged[name], df)
     counts = [(prefix + name, spark.table(targets[name]).count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count long")
+
+
+def overwrite_split(df: DataFrame, flag: str, when_true: str, when_false: str, base_location: str | None = None) -> tuple[DataFrame, DataFrame]:
+    """Replace two tables at once with the rows of ``df`` split by the boolean column ``flag``.
+
+    One pass: the rows are written once, partitioned by ``flag``, and each table
+    points at its half (without the flag column). Returns both tables read back.
+    """
+    spark = df.sparkSession
+    base = base_location or snapshot_base(spark)
+    path = f"{base}/{when_true.replace('.', '/')}+{when_false.replace('.', '/')}/{uuid.uuid4().hex}"
+    df.write.mode("errorifexists").partitionBy(flag).parquet(path)
+    jvm = spark.sparkContext._jvm
+    conf = spark.sparkContext._jsc.hadoopConfiguration()
+    schema = df.drop(flag).schema
+    for value, name in (("true", when_true), ("false", when_false)):
+        part = f"{path}/{flag}={value}"
+        hadoop_path = jvm.org.apache.hadoop.fs.Path(part)
+        hadoop_path.getFileSystem(conf).mkdirs(hadoop_path)  # an empty half still gets a folder
+        spark.sql(f"DROP TABLE IF EXISTS {name}")
+        spark.catalog.createTable(name, path=part, source="parquet", schema=schema)
+    return spark.table(when_true), spark.table(when_false)
