@@ -255,7 +255,7 @@ def hourly_average_speed(trips: DataFrame) -> DataFrame:
 
 def store_and_forward_share_by_vendor(trips: DataFrame) -> DataFrame:
     """Per vendor, trips stored on the meter and forwarded later."""
-    flag = F.upper(F.trim(F.col("store_and_fwd_flag")))
+    flag = F.upper(F.regexp_replace(F.col("store_and_fwd_flag"), r"^\s+|\s+$", ""))
     return (
         trips.groupBy("VendorID")
         .agg(
@@ -462,8 +462,8 @@ GROUP BY 1
 
 STORE_AND_FORWARD_SHARE_BY_VENDOR_SQL = """
 SELECT VendorID, COUNT(*) AS trips, COUNT(store_and_fwd_flag) AS flagged_trips,
-       COUNT(CASE WHEN upper(trim(store_and_fwd_flag)) = 'Y' THEN 1 END) AS stored_trips,
-       CAST(COUNT(CASE WHEN upper(trim(store_and_fwd_flag)) = 'Y' THEN 1 END) AS DOUBLE)
+       COUNT(CASE WHEN upper(regexp_replace(store_and_fwd_flag, '^\s+|\s+$', '', 'g')) = 'Y' THEN 1 END) AS stored_trips,
+       CAST(COUNT(CASE WHEN upper(regexp_replace(store_and_fwd_flag, '^\s+|\s+$', '', 'g')) = 'Y' THEN 1 END) AS DOUBLE)
        / NULLIF(COUNT(store_and_fwd_flag), 0) AS stored_share
 FROM trip_records GROUP BY VendorID
 """
