@@ -30,9 +30,13 @@ def payment_type_revenue(master: DataFrame) -> DataFrame:
     )
 
 
-def dashboard_monthly_summary(master: DataFrame) -> DataFrame:
-    """Trips, revenue and mean fare, tip and distance per pickup month and payment label."""
-    return master.groupBy("pick_year", "pick_month", "payment_type_name").agg(
+def dashboard_summary(master: DataFrame, by) -> DataFrame:
+    """The dashboard's data: trips, revenue and mean fare, tip and distance per the chosen attributes.
+
+    ``by`` names master-table columns (or column expressions); NULL values form
+    groups of their own.
+    """
+    return master.groupBy(*by).agg(
         _rows().alias("trips"),
         exact_sum("total_amount").alias("revenue"),
         exact_mean("fare_amount").alias("mean_fare"),
@@ -41,6 +45,11 @@ def dashboard_monthly_summary(master: DataFrame) -> DataFrame:
     )
 
 
+def dashboard_monthly_summary(master: DataFrame) -> DataFrame:
+    """Trips, revenue and mean fare, tip and distance per pickup month and payment label."""
+    return dashboard_summary(master, ["pick_year", "pick_month", "payment_type_name"])
+
+
 def trips_by_pickup_hour_weekday(master: DataFrame) -> DataFrame:
     """Demand heat map: trips and revenue per weekday and pickup hour."""
     return master.groupBy("pick_weekday", "pick_hour").agg(

@@ -245,3 +245,33 @@ def load_dimensions(
             hot = hot_ids(fact, table, dim.id_col, total, max_hot_keys)
         out[dim.name] = BuiltDimension(table, rows, hot)
     return out
+
+
+def register_views(tables: Mapping[str, DataFrame], prefix: str = "") -> list[str]:
+    """Make each table of a star queryable from SQL as a temporary view named ``<prefix><name>``."""
+    names = []
+    for name, df in tables.items():
+        df.createOrReplaceTempView(prefix + name)
+        names.append(prefix + name)
+    return names
+
+
+def star_sql(tables: Mapping[str, DataFrame], sql: str, prefix: str = "") -> DataFrame:
+    """Run ad-hoc analytical SQL over the tables of a star (registered as temporary views).
+
+    Catalyst plans the joins: dimensions small enough are broadcast, filters
+    push into the scans of stored tables.
+    """
+    register_views(tables, prefix)
+    spark = next(iter(tables.values())).sparkSession
+    return spark.sql(sql)
+
+
+# The question the star answers first: trips, revenue and mean tip per payment label.
+PAYMENT_TYPE_REVENUE_STAR_SQL = """
+SELECT d.payment_type_name, COUNT(*) AS trips,
+       CAST(SUM(CAST(f.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
+       CAST(SUM(CAST(f.tip_amount AS DECIMAL(18,2))) AS DOUBLE) / CAST(COUNT(f.tip_amount) AS DOUBLE) AS mean_tip
+FROM fact_table f LEFT JOIN payment_type_dim d ON f.payment_type_id = d.payment_type_id
+GROUP BY d.payment_type_name
+"""

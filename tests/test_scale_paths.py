@@ -48,3 +48,20 @@ def test_file_attachment_with_shuffle_plan_matches(spark, sf001):
         assert _rows(small) == _rows(large)
         planned = large._jdf.queryExecution().analyzed().toString()
         assert "_file_ls" in planned  # the salted shuffle branch was planned (AQE may still pick a broadcast at run time)
+
+
+def test_sql_over_the_star_answers_like_the_report(spark, sf001):
+    from starforge.plans.star import PAYMENT_TYPE_REVENUE_STAR_SQL, star_sql
+
+    star = star_schema(jobs.trips(spark, sf001), TAXI_MODEL)
+    via_sql = star_sql(star.tables, PAYMENT_TYPE_REVENUE_STAR_SQL)
+    assert _rows(via_sql) == _rows(jobs.payment_type_revenue(spark, sf001))
+
+
+def test_dashboard_summary_by_any_attributes(spark, sf001):
+    from starforge.plans.reports import dashboard_summary
+
+    master = jobs.master_rows(spark, sf001)
+    by_hour = dashboard_summary(master, ["pick_hour"]).collect()
+    assert sum(r["trips"] for r in by_hour) == master.count()
+    assert {r["pick_hour"] for r in by_hour} <= set(range(24)) | {None}
