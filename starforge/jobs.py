@@ -27,7 +27,7 @@ from starforge.plans.taxi import (
 from starforge.functions.codes import passenger_count_for_id
 from starforge.sinks.tables import overwrite_split, publish_tables
 from starforge.sources.tables import balanced, read_table
-from starforge.operators.lookup import ROW_SALT, with_row_salt
+from starforge.operators.lookup import MAX_HOT_KEYS, ROW_SALT, with_row_salt
 
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -294,6 +294,11 @@ def dimension_id_integrity(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.dimension_id_integrity(build_star(trips(spark, tables_dir), TAXI_MODEL))
 
 
+def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per dimension, the natural keys heavy enough to be looked up by broadcast (skew report)."""
+    return quality.hot_key_report(trips(spark, tables_dir), TAXI_MODEL, MAX_HOT_KEYS)
+
+
 def star_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalizes with null-safe ids, denormalizes, and compares with the parsed input as bags."""
     parsed = trips(spark, tables_dir)

@@ -147,3 +147,21 @@ def test_approx_distinct_points_within_five_percent(spark, sf001):
     for key, row in exact.items():
         assert approx[key]["trips"] == row["trips"]
         assert abs(approx[key]["points_estimate"] - row["points"]) <= 0.05 * row["points"]
+
+
+def test_hot_key_report_matches_brute_force(spark, sf001):
+    from collections import Counter
+
+    from starforge.operators.lookup import MAX_HOT_KEYS, hot_threshold
+
+    trips = jobs.trips(spark, sf001).collect()
+    threshold = hot_threshold(len(trips), MAX_HOT_KEYS)
+    want = []
+    for dim in TAXI_MODEL.dimensions:
+        counts = Counter(tuple(r[k] for k in dim.keys) for r in trips)  # -0.0 and 0.0 count as one key
+        want += [(dim.name, n) for n in counts.values() if n >= threshold]
+    got = jobs.hot_key_report(spark, sf001).collect()
+    assert sorted((r["table_name"], r["trips"]) for r in got) == sorted(want)
+    assert all(r["share"] == r["trips"] / len(trips) for r in got)
+    top = {r["table_name"]: r["natural_key"] for r in got if r["rank"] == 1}
+    assert top["pickup_location_dim"] == "0.0|0.0"
