@@ -469,7 +469,7 @@ WHERE tpep_pickup_datetime IS NOT NULL AND tpep_dropoff_datetime > tpep_pickup_d
 GROUP BY 1
 """
 
-STORE_AND_FORWARD_SHARE_BY_VENDOR_SQL = """
+STORE_AND_FORWARD_SHARE_BY_VENDOR_SQL = r"""
 SELECT VendorID, COUNT(*) AS trips, COUNT(store_and_fwd_flag) AS flagged_trips,
        COUNT(CASE WHEN upper(regexp_replace(store_and_fwd_flag, '^\s+|\s+$', '', 'g')) = 'Y' THEN 1 END) AS stored_trips,
        CAST(COUNT(CASE WHEN upper(regexp_replace(store_and_fwd_flag, '^\s+|\s+$', '', 'g')) = 'Y' THEN 1 END) AS DOUBLE)
