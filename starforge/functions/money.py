@@ -3,7 +3,9 @@
 Amounts and distances are stored as doubles with two decimals. Summing doubles
 depends on the order of addition, so totals would change with partitioning.
 These helpers cast to a fixed-point decimal first, sum exactly, and only turn
-the result into a double at the end.
+the result into a double at the end. The decimal is wide (38 digits, 2 after
+the point) so that even absurd values take part in the sum instead of falling
+out; Spark's sum buffer is a wide decimal either way.
 """
 
 from __future__ import annotations
@@ -11,7 +13,7 @@ from __future__ import annotations
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
-CENTS = "decimal(18,2)"
+CENTS = "decimal(38,2)"
 
 
 def fixed(col: Column | str, decimal_type: str = CENTS) -> Column:

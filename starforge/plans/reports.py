@@ -385,8 +385,8 @@ FROM {_M} GROUP BY rate_code_name
 
 TIP_RATE_BY_PAYMENT_TYPE_SQL = f"""
 SELECT payment_type_name, COUNT(*) AS trips, COUNT(CASE WHEN tip_amount > 0 THEN 1 END) AS tipped_trips,
-       CAST(SUM(CASE WHEN tip_amount IS NOT NULL AND fare_amount > 0 THEN CAST(tip_amount AS DECIMAL(18,2)) END) AS DOUBLE)
-       / CAST(SUM(CASE WHEN tip_amount IS NOT NULL AND fare_amount > 0 THEN CAST(fare_amount AS DECIMAL(18,2)) END) AS DOUBLE)
+       CAST(SUM(CASE WHEN tip_amount IS NOT NULL AND fare_amount > 0 THEN CAST(tip_amount AS DECIMAL(38,2)) END) AS DOUBLE)
+       / CAST(SUM(CASE WHEN tip_amount IS NOT NULL AND fare_amount > 0 THEN CAST(fare_amount AS DECIMAL(38,2)) END) AS DOUBLE)
        AS tip_rate
 FROM {_M} GROUP BY payment_type_name
 """
@@ -433,15 +433,15 @@ FROM {_M} GROUP BY pick_hour
 
 REFUND_SUMMARY_SQL = f"""
 SELECT payment_type_name, COUNT(CASE WHEN total_amount < 0 THEN 1 END) AS refund_trips,
-       CAST(SUM(CASE WHEN total_amount < 0 THEN CAST(total_amount AS DECIMAL(18,2)) END) AS DOUBLE) AS refund_total,
+       CAST(SUM(CASE WHEN total_amount < 0 THEN CAST(total_amount AS DECIMAL(38,2)) END) AS DOUBLE) AS refund_total,
        CAST(COUNT(CASE WHEN total_amount < 0 THEN 1 END) AS DOUBLE) / COUNT(*) AS share
 FROM {_M} GROUP BY payment_type_name HAVING COUNT(CASE WHEN total_amount < 0 THEN 1 END) > 0
 """
 
 FARE_PER_MILE_BY_RATE_CODE_SQL = f"""
 SELECT rate_code_name, COUNT(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN 1 END) AS usable_trips,
-       CAST(SUM(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN CAST(fare_amount AS DECIMAL(18,2)) END) AS DOUBLE)
-       / CAST(SUM(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN CAST(trip_distance AS DECIMAL(18,2)) END) AS DOUBLE)
+       CAST(SUM(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN CAST(fare_amount AS DECIMAL(38,2)) END) AS DOUBLE)
+       / CAST(SUM(CASE WHEN trip_distance > 0 AND fare_amount IS NOT NULL THEN CAST(trip_distance AS DECIMAL(38,2)) END) AS DOUBLE)
        AS fare_per_mile
 FROM {_M} GROUP BY rate_code_name
 """

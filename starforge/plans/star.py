@@ -270,8 +270,8 @@ def star_sql(tables: Mapping[str, DataFrame], sql: str, prefix: str = "") -> Dat
 # The question the star answers first: trips, revenue and mean tip per payment label.
 PAYMENT_TYPE_REVENUE_STAR_SQL = """
 SELECT d.payment_type_name, COUNT(*) AS trips,
-       CAST(SUM(CAST(f.total_amount AS DECIMAL(18,2))) AS DOUBLE) AS revenue,
-       CAST(SUM(CAST(f.tip_amount AS DECIMAL(18,2))) AS DOUBLE) / CAST(COUNT(f.tip_amount) AS DOUBLE) AS mean_tip
+       CAST(SUM(CAST(f.total_amount AS DECIMAL(38,2))) AS DOUBLE) AS revenue,
+       CAST(SUM(CAST(f.tip_amount AS DECIMAL(38,2))) AS DOUBLE) / CAST(COUNT(f.tip_amount) AS DOUBLE) AS mean_tip
 FROM fact_table f LEFT JOIN payment_type_dim d ON f.payment_type_id = d.payment_type_id
 GROUP BY d.payment_type_name
 """

@@ -293,7 +293,7 @@ FROM (
 
 
 def exact_sum_sql(col: str) -> str:
-    return f"CAST(SUM(CAST({col} AS DECIMAL(18,2))) AS DOUBLE)"
+    return f"CAST(SUM(CAST({col} AS DECIMAL(38,2))) AS DOUBLE)"
 
 
 def exact_mean_sql(col: str) -> str:
