@@ -330,7 +330,8 @@ def latest_landing_file(spark: SparkSession, tables_dir: str, folder: str = LAND
 def latest_file_trips(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
     """Trip rows of the newest landing CSV only; the path filter prunes the scan."""
     path = landing.latest_path(landing_listing(spark, tables_dir), folder)
-    return raw_trips(spark, tables_dir).where(F.col("source_file") == path).drop("source_file")
+    chosen = read_table(spark, tables_dir, "trip_records").where(F.col("source_file") == path)
+    return balanced(chosen).drop("source_file")
 
 
 def per_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

@@ -21,7 +21,8 @@ def balanced(df: DataFrame) -> DataFrame:
     position in the scan: positions are fixed for a given file, so a retried
     task routes every row as before, and unlike a round-robin repartition no
     sort is needed to make that so. Large inputs already split into many
-    partitions and are left alone.
+    partitions and are left alone. Filters meant for the scan should be applied
+    before this step: they cannot move past the scan-position column.
     """
     target = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() >= target:
