@@ -52,15 +52,24 @@ def fits_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_MAX_B
     return rows is not None and estimated_bytes(df, rows) <= limit
 
 
-def with_row_salt(df: DataFrame, buckets: int = SALT_BUCKETS) -> DataFrame:
-    """Add a per-row spread value in [0, buckets).
+def salt_buckets(spark) -> int:
+    """How many ways to spread rows that no reducer needs: as many as the shuffle has partitions."""
+    conf = spark.conf
+    parts = int(conf.get("spark.sql.shuffle.partitions", "200"))
+    initial = conf.get("spark.sql.adaptive.coalescePartitions.initialPartitionNum", None)
+    if initial:
+        parts = max(parts, int(initial))
+    return max(SALT_BUCKETS, parts)
+
+
+def with_row_salt(df: DataFrame, buckets: int | None = None) -> DataFrame:
+    """Add a per-row spread value in [0, buckets), by default one per shuffle partition.
 
     Call it directly on a file scan (before any shuffle): the row's position in
     its file split is then deterministic, so retries reproduce the same value.
     """
-    return df.withColumn(
-        ROW_SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(buckets)).cast("int")
-    )
+    n = buckets or salt_buckets(df.sparkSession)
+    return df.withColumn(ROW_SALT, F.pmod(F.xxhash64(F.monotonically_increasing_id()), F.lit(n)).cast("int"))
 
 
 def hot_threshold(total_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> int:
