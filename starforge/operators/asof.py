@@ -45,6 +45,7 @@ def asof_last(
     """
     spark = timeline.sparkSession
     cols = timeline.columns
+    is_event = ~F.col("_sf_is_point")
     staged = (
         timeline.withColumn("_sf_is_point", is_point)
         .withColumn("_sf_point", F.when(is_point, point))
@@ -53,25 +54,33 @@ def asof_last(
     )
     w = Window.partitionBy(PART).orderBy(*order)
     upto = w.rowsBetween(Window.unboundedPreceding, Window.currentRow)
+    before = w.rowsBetween(Window.unboundedPreceding, -1)
+    # One windowed pass per slice gives, for every row: the last point so far, and for
+    # the last event before it, its position and its in-slice value.
     staged = (
         staged.withColumn(SEQ, F.row_number().over(w))
         .withColumn("_sf_within", F.last("_sf_point", ignorenulls=True).over(upto))
+        .withColumn("_sf_event_within", F.when(is_event, F.col("_sf_within")))
+        .withColumn("_sf_prev_event_seq", F.last(F.when(is_event, F.col(SEQ)), ignorenulls=True).over(before))
+        .withColumn(
+            "_sf_prev_event_within",
+            F.last(F.when(is_event, F.struct(F.col("_sf_within").alias("v"))), ignorenulls=True).over(before)["v"],
+        )
     )
     stored = materialize(staged, "asof_timeline")
 
     # One summary row per slice: its last point, its last event's in-slice value, whether it has events.
     summary = stored.groupBy(PART).agg(
         F.max_by("_sf_point", F.when(F.col("_sf_is_point"), F.col(SEQ))).alias("last_point"),
-        F.max_by("_sf_within", F.when(~F.col("_sf_is_point"), F.col(SEQ))).alias("last_event_within"),
-        F.count(F.when(~F.col("_sf_is_point"), F.lit(1))).alias("events"),
+        F.max_by("_sf_within", F.when(is_event, F.col(SEQ))).alias("last_event_within"),
+        F.count(F.when(is_event, F.lit(1))).alias("events"),
     )
     point_type = stored.schema["_sf_point"].dataType
     carries, carry_point, carry_prev = [], None, None
     for row in sorted(summary.collect(), key=lambda r: r[PART]):  # one row per partition
         carries.append((row[PART], carry_point, carry_prev))
         if row["events"]:
-            last_event = row["last_event_within"] if row["last_event_within"] is not None else carry_point
-            carry_prev = last_event
+            carry_prev = row["last_event_within"] if row["last_event_within"] is not None else carry_point
         if row["last_point"] is not None:
             carry_point = row["last_point"]
     carry_schema = StructType(
@@ -81,13 +90,11 @@ def asof_last(
             StructField("_sf_carry_prev", point_type),
         ]
     )
-    carry_df = spark.createDataFrame(carries, carry_schema)
+    carry_df = spark.createDataFrame(carries, carry_schema)  # one row per partition
 
-    events = stored.where(~F.col("_sf_is_point")).join(F.broadcast(carry_df), PART, "left")
-    in_slice = Window.partitionBy(PART).orderBy(SEQ)
+    events = stored.where(is_event).join(F.broadcast(carry_df), PART, "left")
     asof_point = F.coalesce(F.col("_sf_within"), F.col("_sf_carry_point"))
-    events = events.withColumn("asof_point", asof_point)
-    previous = F.lag("asof_point").over(in_slice)
-    first = F.row_number().over(in_slice) == 1
-    events = events.withColumn("asof_previous", F.when(first, F.col("_sf_carry_prev")).otherwise(previous))
-    return events.select(*cols, "asof_point", "asof_previous")
+    previous = F.when(F.col("_sf_prev_event_seq").isNull(), F.col("_sf_carry_prev")).otherwise(
+        F.coalesce(F.col("_sf_prev_event_within"), F.col("_sf_carry_point"))
+    )
+    return events.select(*cols, asof_point.alias("asof_point"), previous.alias("asof_previous"))
