@@ -165,3 +165,20 @@ def test_hot_key_report_matches_brute_force(spark, sf001):
     assert all(r["share"] == r["trips"] / len(trips) for r in got)
     top = {r["table_name"]: r["natural_key"] for r in got if r["rank"] == 1}
     assert top["pickup_location_dim"] == "0.0|0.0"
+
+
+def test_continuous_and_drained_runs_share_one_commit_log(spark):
+    from starforge.streaming.uploads import start_to_parquet
+
+    root = tempfile.mkdtemp(prefix="run-continuous-")
+    incoming, state = os.path.join(root, "in"), os.path.join(root, "state")
+    schema = spark.createDataFrame([], EVENT_SCHEMA).schema
+    _drop(spark, [_event(1, 1), _event(2, 2)], incoming, 0)
+    query = start_to_parquet(dedup_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint", "1 second")
+    try:
+        query.processAllAvailable()
+    finally:
+        query.stop()
+    _drop(spark, [_event(2, 3), _event(3, 4)], incoming, 1)
+    drained = run_to_parquet(dedup_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint")
+    assert sorted(r["event_id"] for r in drained.collect()) == [1, 2, 3]
