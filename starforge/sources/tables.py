@@ -32,8 +32,11 @@ def balanced(df: DataFrame) -> DataFrame:
     should be applied before this step: they cannot move past the scan-position
     column.
     """
-    target = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN_TARGET)
-    splits = df.rdd.getNumPartitions()
+    try:
+        target = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN_TARGET)
+        splits = df.rdd.getNumPartitions()
+    except Exception:  # sessions without RDD access: keep the scan as it is
+        return df
     if splits > SMALL_SCAN_SPLITS or splits >= target:
         return df
     return df.withColumn(_SCAN_POS, F.monotonically_increasing_id()).repartition(target, _SCAN_POS).drop(_SCAN_POS)
