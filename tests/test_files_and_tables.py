@@ -164,3 +164,15 @@ def test_master_refresh_from_published_tables_is_idempotent(spark, landing):
     assert first == second and len(first) == 6
     tables = read_star(spark, "refresh_test")
     assert set(tables) == set(TAXI_MODEL.table_names)
+
+
+def test_inferred_csv_types_come_from_the_values(spark, landing):
+    from starforge.sources.csv import read_csv_inferred
+
+    root, _ = landing
+    df = read_csv_inferred(spark, "file:" + os.path.join(root, "input", "b.csv"))
+    types = dict((f.name, f.dataType.simpleString()) for f in df.schema.fields)
+    assert list(df.columns) == list(TRIP_COLUMN_NAMES)
+    assert types["VendorID"] == "int" and types["fare_amount"] == "double"
+    assert types["tpep_dropoff_datetime"] == "string"  # one bad time keeps the whole column text
+    assert df.count() == len(ROWS)
