@@ -89,7 +89,9 @@ def publish_tables(
         staged = {name: f.result() for name, f in futures.items()}
     for name, df in tables.items():
         _switch(spark, targets[name], staged[name], df)
-    counts = [(prefix + name, spark.table(targets[name]).count()) for name in tables]
+    with ThreadPoolExecutor(max_workers=len(tables)) as pool:
+        futures = {name: pool.submit(lambda t: spark.table(t).count(), targets[name]) for name in tables}
+        counts = [(prefix + name, futures[name].result()) for name in tables]  # read back from the published tables
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
