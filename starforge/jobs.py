@@ -174,94 +174,117 @@ def master_table_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def payment_type_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean tip per payment label."""
     return reports.payment_type_revenue(master_rows(spark, tables_dir))
 
 
 def dashboard_monthly_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean fare, tip and distance per pickup month and payment label."""
     return reports.dashboard_monthly_summary(master_rows(spark, tables_dir))
 
 
 def trips_by_pickup_hour_weekday(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Demand heat map: trips and revenue per pickup weekday and hour."""
     return reports.trips_by_pickup_hour_weekday(master_rows(spark, tables_dir))
 
 
 def revenue_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue, mean fare and mean distance per rate label."""
     return reports.revenue_by_rate_code(master_rows(spark, tables_dir))
 
 
 def tip_rate_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How often riders tip, and tips as a fraction of positive fares, per payment label."""
     return reports.tip_rate_by_payment_type(master_rows(spark, tables_dir))
 
 
 def daily_trip_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Daily series of trips, revenue and mean distance by pickup date."""
     return reports.daily_trip_revenue(master_rows(spark, tables_dir))
 
 
 def vendor_monthly_revenue(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, revenue and mean total per vendor and pickup month."""
     return reports.vendor_monthly_revenue(master_rows(spark, tables_dir))
 
 
 def distance_band_histogram(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per trip-distance band."""
     return reports.distance_band_histogram(trips(spark, tables_dir))
 
 
 def passenger_count_distribution(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips and revenue per passenger count, with each count's share of all trips."""
     return reports.passenger_count_distribution(master_rows(spark, tables_dir))
 
 
 def weekend_weekday_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Weekend against weekday trips, revenue and mean distance."""
     return reports.weekend_weekday_summary(master_rows(spark, tables_dir))
 
 
 def hourly_payment_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup hour, the share of trips paid by card and by cash."""
     return reports.hourly_payment_mix(master_rows(spark, tables_dir))
 
 
 def refund_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Refunded trips (negative totals) and their amounts per payment label."""
     return reports.refund_summary(master_rows(spark, tables_dir))
 
 
 def fare_per_mile_by_rate_code(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Fare charged per mile under each rate label."""
     return reports.fare_per_mile_by_rate_code(master_rows(spark, tables_dir))
 
 
 def airport_trips_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Airport-rate trips (JFK, Newark) per pickup month with their mean total."""
     return reports.airport_trips_by_month(master_rows(spark, tables_dir))
 
 
 def fare_percentiles_by_payment_type(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median, 90th and 99th percentile fare per payment label (bounded-error sketch)."""
     return reports.fare_percentiles_by_payment_type(master_rows(spark, tables_dir))
 
 
 def trip_duration_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip durations per vendor, exposing negative and day-long trips."""
     return reports.trip_duration_by_vendor(trips(spark, tables_dir))
 
 
 def hourly_average_speed(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Average speed (total miles over total hours) per pickup hour."""
     return reports.hourly_average_speed(trips(spark, tables_dir))
 
 
 def store_and_forward_share_by_vendor(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per vendor, the trips stored on the meter and forwarded later."""
     return reports.store_and_forward_share_by_vendor(raw_trips(spark, tables_dir))
 
 
 def zero_coordinate_share_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per pickup month, the share of trips picked up at the missing-GPS point (0, 0)."""
     return reports.zero_coordinate_share_by_month(trips(spark, tables_dir))
 
 
 def monthly_distinct_pickup_points(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Exact number of distinct pickup points per pickup month."""
     return reports.monthly_distinct_pickup_points(trips(spark, tables_dir))
 
 
 def approx_distinct_pickup_points_by_month(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Estimated distinct pickup points per pickup month (HyperLogLog++, 1% error)."""
     return reports.approx_distinct_pickup_points_by_month(trips(spark, tables_dir))
 
 
 def top_pickup_locations(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The ten pickup points with the most trips."""
     return reports.top_pickup_locations(raw_trips(spark, tables_dir))
 
 
 def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The twenty most frequent pickup-to-dropoff point pairs with their mean fare."""
     return reports.top_routes(raw_trips(spark, tables_dir))
 
 
@@ -269,22 +292,27 @@ def top_routes(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def null_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per trip column: NULLs, blank texts and time texts that do not parse."""
     return quality.null_key_report(raw_trips(spark, tables_dir))
 
 
 def unknown_code_report(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Codes outside the decoded lists, with their trips and the label they fall back to."""
     return quality.unknown_code_report(raw_trips(spark, tables_dir))
 
 
 def fare_total_mismatch(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips whose total is not the sum of its fare components."""
     return quality.fare_total_mismatch(raw_trips(spark, tables_dir))
 
 
 def exact_duplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trip rows that occur more than once, with their number of copies."""
     return quality.exact_duplicate_trips(raw_trips(spark, tables_dir))
 
 
 def deduplicate_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """One copy of every distinct trip row."""
     return quality.deduplicate(raw_trips(spark, tables_dir))
 
 
@@ -312,18 +340,22 @@ LANDING_FOLDER = "file:/data/landing/input/"
 
 
 def landing_listing(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored listing of the landing storage."""
     return read_table(spark, tables_dir, "landing_files")
 
 
 def list_landing_files(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """Objects lying directly in the landing folder (no subfolders)."""
     return landing.list_folder(landing_listing(spark, tables_dir), folder)
 
 
 def csv_landing_candidates(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """Files the loader may pick: CSV files directly in the landing folder."""
     return landing.csv_candidates(landing_listing(spark, tables_dir), folder)
 
 
 def latest_landing_file(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """The file the loader picks: the newest CSV, ties to the smallest path; an error if none."""
     return landing.latest_file(landing_listing(spark, tables_dir), folder)
 
 
@@ -335,14 +367,17 @@ def latest_file_trips(spark: SparkSession, tables_dir: str, folder: str = LANDIN
 
 
 def per_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file: trip rows, repeated rows, unparsable pickups and pickup time range."""
     return landing.per_file_load_summary(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
 
 
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, trips picked up more than 31 days before the file was written."""
     return landing.late_trip_records(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
 
 
 def impossible_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file, trips whose times lie after the file was written."""
     return landing.impossible_trip_times(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
 
 
@@ -350,20 +385,24 @@ def impossible_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 def upload_events(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The stored upload notifications."""
     return read_table(spark, tables_dir, "upload_events")
 
 
 def newest_file_per_trigger(spark: SparkSession, tables_dir: str, folder: str = LANDING_FOLDER) -> DataFrame:
+    """For each rebuild trigger, the file that would be published and whether tables change."""
     triggers = uploads.upload_triggers(uploads.dedup_events(upload_events(spark, tables_dir)))
     return uploads.newest_file_per_trigger(triggers, landing_listing(spark, tables_dir), folder)
 
 
 def landing_notification_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Listed objects without an upload notice, and notices about objects not listed."""
     deduped = uploads.dedup_events(upload_events(spark, tables_dir))
     return uploads.landing_notification_reconciliation(landing_listing(spark, tables_dir), deduped)
 
 
 def upload_delivery_latency_percentiles(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Median and tail delay between object creation and notification delivery, per bucket."""
     return uploads.delivery_latency_percentiles(uploads.dedup_events(upload_events(spark, tables_dir)))
 
 
