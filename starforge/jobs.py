@@ -34,6 +34,11 @@ def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     return balanced(read_table(spark, tables_dir, "trip_records"))
 
 
+def salted_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """All trip rows as stored, plus the row salt taken at the scan (for skew-aware joins)."""
+    return balanced(with_row_salt(read_table(spark, tables_dir, "trip_records")))
+
+
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trip rows, 19 columns, times parsed, plus the row salt taken at the scan (see ``operators.lookup``)."""
     return prepare_trips(balanced(with_row_salt(read_table(spark, tables_dir, "trip_records"))))
@@ -326,6 +331,15 @@ def hot_key_report(spark: SparkSession, tables_dir: str) -> DataFrame:
     return quality.hot_key_report(trips(spark, tables_dir), TAXI_MODEL, MAX_HOT_KEYS)
 
 
+def key_growth_by_file(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per landing file (in upload order) and dimension, the natural keys no earlier file had."""
+    parsed = salted_raw_trips(spark, tables_dir).withColumns(
+        {PICKUP: parse_trip_time(PICKUP), DROPOFF: parse_trip_time(DROPOFF)}
+    )
+    with_file = landing.attach_file(parsed, landing_listing(spark, tables_dir)).where(F.col("_file_path").isNotNull())
+    return quality.key_growth_by_file(with_file, TAXI_MODEL)
+
+
 def star_round_trip_check(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Normalizes with null-safe ids, denormalizes, and compares with the parsed input as bags."""
     parsed = trips(spark, tables_dir)
@@ -373,12 +387,12 @@ def per_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def late_trip_records(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file, trips picked up more than 31 days before the file was written."""
-    return landing.late_trip_records(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
+    return landing.late_trip_records(salted_raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
 
 
 def impossible_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Per landing file, trips whose times lie after the file was written."""
-    return landing.impossible_trip_times(raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
+    return landing.impossible_trip_times(salted_raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
 
 
 # ---------------------------------------------------------------- upload notifications

@@ -13,7 +13,14 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from starforge.functions.timestamps import is_unparsed, parse_trip_time
-from starforge.operators.lookup import BROADCAST_MAX_BYTES, fits_broadcast, hot_threshold, lookup, with_row_salt
+from starforge.operators.lookup import (
+    BROADCAST_MAX_BYTES,
+    ROW_SALT,
+    fits_broadcast,
+    hot_threshold,
+    lookup,
+    with_row_salt,
+)
 from starforge.plans.taxi import DROPOFF, PICKUP
 
 CSV_SUFFIX = ".csv"
@@ -62,8 +69,8 @@ def latest_path(listing: DataFrame, folder: str) -> str:
     return latest_file(listing, folder).first()["path"]
 
 
-def _attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Trip rows with their file's modificationTime, via a skew-aware lookup.
+def attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
+    """Trip rows with ``_file_path`` and ``_file_time`` (the file's modificationTime), via a skew-aware lookup.
 
     The listing is broadcast when its exact row count allows; otherwise files
     holding many rows are resolved by broadcast and the rest shuffle-joined.
@@ -76,8 +83,9 @@ def _attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int =
         total = trips.count()
         frequent = counts.where(F.col("_n") >= hot_threshold(total)).select(F.col("source_file").alias("path"))
         hot = files.join(F.broadcast(frequent), "path", "left_semi")
+    salted = trips if ROW_SALT in trips.columns else with_row_salt(trips)
     return lookup(
-        with_row_salt(trips),
+        salted,
         files,
         ["source_file"],
         ["path"],
@@ -93,7 +101,8 @@ def late_trip_records(
     raw_trips: DataFrame, files: DataFrame, days: int = LATE_AFTER_DAYS, broadcast_max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
     """Per file, trips picked up more than ``days`` x 24 hours before the file was written."""
-    t = _attach_file(raw_trips.select("source_file", PICKUP), files, broadcast_max_bytes)
+    keep = [c for c in ("source_file", PICKUP, ROW_SALT) if c in raw_trips.columns]
+    t = attach_file(raw_trips.select(*keep), files, broadcast_max_bytes)
     t = t.where(F.col("_file_path").isNotNull())
     pick = parse_trip_time(PICKUP)
     late = pick < (F.col("_file_time") - F.expr(f"INTERVAL {days * 24} HOURS"))
@@ -112,7 +121,8 @@ def impossible_trip_times(
     raw_trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES
 ) -> DataFrame:
     """Per file, trips whose pickup or dropoff lies after the file was written."""
-    t = _attach_file(raw_trips.select("source_file", PICKUP, DROPOFF), files, broadcast_max_bytes)
+    keep = [c for c in ("source_file", PICKUP, DROPOFF, ROW_SALT) if c in raw_trips.columns]
+    t = attach_file(raw_trips.select(*keep), files, broadcast_max_bytes)
     t = t.where(F.col("_file_path").isNotNull())
     pick, drop = parse_trip_time(PICKUP), parse_trip_time(DROPOFF)
     mtime = F.col("_file_time")

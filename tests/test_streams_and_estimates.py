@@ -182,3 +182,27 @@ def test_continuous_and_drained_runs_share_one_commit_log(spark):
     _drop(spark, [_event(2, 3), _event(3, 4)], incoming, 1)
     drained = run_to_parquet(dedup_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint")
     assert sorted(r["event_id"] for r in drained.collect()) == [1, 2, 3]
+
+
+def test_key_growth_by_file_matches_brute_force(spark, sf001):
+    from collections import Counter
+
+    from starforge.functions.timestamps import parse_trip_time
+
+    files = {r["path"]: r["modificationTime"] for r in spark.read.parquet(f"{sf001}/landing_files.parquet").collect()}
+    raw = spark.read.parquet(f"{sf001}/trip_records.parquet")
+    rows = raw.withColumns(
+        {"tpep_pickup_datetime": parse_trip_time("tpep_pickup_datetime"), "tpep_dropoff_datetime": parse_trip_time("tpep_dropoff_datetime")}
+    ).collect()
+    want = Counter()
+    for dim in TAXI_MODEL.dimensions:
+        first = {}
+        for r in rows:
+            key = tuple(r[k] for k in dim.keys)  # -0.0 and 0.0 are one key here too
+            order = (files[r["source_file"]], r["source_file"])
+            if key not in first or order < first[key]:
+                first[key] = order
+        for _, path in first.values():
+            want[(path, dim.name)] += 1
+    got = {(r["path"], r["table_name"]): r["new_keys"] for r in jobs.key_growth_by_file(spark, sf001).collect()}
+    assert got == dict(want)
