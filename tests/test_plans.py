@@ -22,6 +22,8 @@ HEAVY = (
     "per_file_load_summary",
     "monthly_distinct_pickup_points",
     "hot_key_report",
+    "key_growth_by_file",
+    "late_trip_records",
 )
 
 
