@@ -9,6 +9,8 @@ stream); the caller decides how to consume the result.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
@@ -17,7 +19,13 @@ from starforge.functions.timestamps import calendar_parts, parse_trip_time
 from starforge.operators.keys import dense_ids
 from starforge.operators.lookup import MAX_HOT_KEYS, ROW_SALT, with_row_salt
 from starforge.plans import landing, quality, reports, uploads
-from starforge.plans.star import build_dimension, master_table as denormalized, star_schema as build_star
+from starforge.plans.star import (
+    BUSIEST_HOUR_STAR_SQL,
+    build_dimension,
+    master_table as denormalized,
+    star_schema as build_star,
+    star_sql as query_star,
+)
 from starforge.plans.taxi import (
     DROPOFF,
     PICKUP,
@@ -27,21 +35,22 @@ from starforge.plans.taxi import (
     trip_view,
 )
 from starforge.sinks.tables import overwrite_split, publish_tables
-from starforge.sources.tables import balanced, read_table
+from starforge.sources.tables import read_table
+
 
 def raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trip rows as stored (20 columns, times as text)."""
-    return balanced(read_table(spark, tables_dir, "trip_records"))
+    return read_table(spark, tables_dir, "trip_records")
 
 
 def salted_raw_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trip rows as stored, plus the row salt taken at the scan (for skew-aware joins)."""
-    return balanced(with_row_salt(read_table(spark, tables_dir, "trip_records")))
+    return with_row_salt(read_table(spark, tables_dir, "trip_records"))
 
 
 def trips(spark: SparkSession, tables_dir: str) -> DataFrame:
     """All trip rows, 19 columns, times parsed, plus the row salt taken at the scan (see ``operators.lookup``)."""
-    return prepare_trips(balanced(with_row_salt(read_table(spark, tables_dir, "trip_records"))))
+    return prepare_trips(with_row_salt(read_table(spark, tables_dir, "trip_records")))
 
 
 def master_rows(spark: SparkSession, tables_dir: str) -> DataFrame:
@@ -170,6 +179,21 @@ def master_table(spark: SparkSession, tables_dir: str) -> DataFrame:
     return denormalized(build_star(trips(spark, tables_dir), TAXI_MODEL))
 
 
+def master_table_chosen_dims(
+    spark: SparkSession, tables_dir: str, dims: Sequence[str] = ("datetime_dim", "payment_type_dim")
+) -> DataFrame:
+    """The master table with the columns of ``dims`` only; other dimensions are not even built.
+
+    An unknown dimension name is an error.
+    """
+    return denormalized(build_star(trips(spark, tables_dir), TAXI_MODEL.only(dims)))
+
+
+def star_sql(spark: SparkSession, tables_dir: str, sql: str = BUSIEST_HOUR_STAR_SQL) -> DataFrame:
+    """Answer an SQL query over the eight star tables of all trips; by default each rate's busiest pickup hour."""
+    return query_star(build_star(trips(spark, tables_dir), TAXI_MODEL).tables, sql)
+
+
 def master_table_null_safe(spark: SparkSession, tables_dir: str) -> DataFrame:
     """The null-safe star joined back: every trip comes back whole."""
     return denormalized(build_star(trips(spark, tables_dir), TAXI_MODEL, null_safe=True))
@@ -377,7 +401,7 @@ def latest_file_trips(spark: SparkSession, tables_dir: str, folder: str = LANDIN
     """Trip rows of the newest landing CSV only; the path filter prunes the scan."""
     path = landing.latest_path(landing_listing(spark, tables_dir), folder)
     chosen = read_table(spark, tables_dir, "trip_records").where(F.col("source_file") == path)
-    return balanced(chosen).drop("source_file")
+    return chosen.drop("source_file")
 
 
 def per_file_load_summary(spark: SparkSession, tables_dir: str) -> DataFrame:

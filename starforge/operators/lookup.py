@@ -21,7 +21,7 @@ reducer as before.
 from __future__ import annotations
 
 import math
-from collections.abc import Mapping, Sequence
+from collections.abc import Callable, Mapping, Sequence
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -38,18 +38,18 @@ _STRING_BYTES = 32
 _ROW_OVERHEAD = 24
 
 
-def estimated_bytes(df: DataFrame, rows: int) -> int:
-    """Upper estimate of ``rows`` rows of ``df`` held in a broadcast hash table."""
+def estimated_bytes(df: DataFrame, rows: int, string_bytes: int = _STRING_BYTES) -> int:
+    """Estimate of ``rows`` rows of ``df`` held in a broadcast hash table, with strings of ``string_bytes`` each."""
     width = _ROW_OVERHEAD
     for field in df.schema.fields:
         name = field.dataType.typeName()
-        width += _STRING_BYTES if name in ("string", "binary") else _TYPE_BYTES.get(name, _DEFAULT_BYTES)
+        width += string_bytes if name in ("string", "binary") else _TYPE_BYTES.get(name, _DEFAULT_BYTES)
     return rows * width
 
 
-def fits_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_MAX_BYTES) -> bool:
+def fits_broadcast(df: DataFrame, rows: int | None, limit: int = BROADCAST_MAX_BYTES, string_bytes: int = _STRING_BYTES) -> bool:
     """True when ``rows`` (an exact count) rows of ``df`` are small enough to broadcast."""
-    return rows is not None and estimated_bytes(df, rows) <= limit
+    return rows is not None and estimated_bytes(df, rows, string_bytes) <= limit
 
 
 def salt_buckets(spark) -> int:
@@ -74,7 +74,7 @@ def with_row_salt(df: DataFrame, buckets: int | None = None) -> DataFrame:
 
 def hot_threshold(total_rows: int, max_hot_keys: int = MAX_HOT_KEYS) -> int:
     """Row count from which a key is hot; at most ``max_hot_keys`` keys can reach it."""
-    return max(2, math.ceil(total_rows / max_hot_keys))
+    return max(1, math.ceil(total_rows / max_hot_keys))
 
 
 def _key_condition(left_keys: Sequence[str], right_keys: Sequence[str], null_safe: bool) -> Column:
@@ -94,8 +94,9 @@ def lookup(
     *,
     null_safe: bool = False,
     table_rows: int | None = None,
-    hot: DataFrame | None = None,
+    hot: DataFrame | Callable[[], DataFrame] | None = None,
     broadcast_max_bytes: int = BROADCAST_MAX_BYTES,
+    string_bytes: int = _STRING_BYTES,
     name: str = "lk",
 ) -> DataFrame:
     """Left-join ``table`` onto ``left`` by key and add the ``take`` columns.
@@ -103,7 +104,9 @@ def lookup(
     ``take`` maps a column of ``table`` to its name in the result. ``table`` must
     hold each key at most once, so the result has exactly the rows of ``left``.
     ``hot`` is an optional subset of ``table`` (same columns) with the keys that
-    carry many rows of ``left``; it must be small. ``left`` should carry
+    carry many rows of ``left``; it must be small. Given as a function it is only
+    worked out when the join shuffles. ``string_bytes`` is the measured width of the
+    table's strings. ``left`` should carry
     ``ROW_SALT`` when the shuffle plan may be used.
     """
     tmp_keys = [f"_{name}_k{i}" for i in range(len(table_keys))]
@@ -113,9 +116,10 @@ def lookup(
     )
     cond = _key_condition(left_keys, tmp_keys, null_safe)
 
-    if fits_broadcast(right, table_rows, broadcast_max_bytes):
+    if fits_broadcast(right, table_rows, broadcast_max_bytes, string_bytes):
         return left.join(F.broadcast(right), cond, "left").drop(*tmp_keys)
 
+    hot = hot() if callable(hot) else hot
     out = left
     hot_cols: dict[str, str] = {}
     hit = F.lit(False)

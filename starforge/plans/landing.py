@@ -16,7 +16,6 @@ from starforge.functions.timestamps import is_unparsed, parse_trip_time
 from starforge.operators.lookup import (
     BROADCAST_MAX_BYTES,
     ROW_SALT,
-    fits_broadcast,
     hot_threshold,
     lookup,
     with_row_salt,
@@ -76,13 +75,14 @@ def attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = B
     holding many rows are resolved by broadcast and the rest shuffle-joined.
     """
     files = files.select("path", "modificationTime")
-    rows = files.count()
-    hot = None
-    if not fits_broadcast(files, rows, broadcast_max_bytes):
+    size = files.agg(F.count(F.lit(1)).alias("rows"), F.ceil(F.avg(F.octet_length("path"))).alias("path_bytes")).first()
+
+    def hot() -> DataFrame:
         counts = trips.groupBy("source_file").agg(F.count(F.lit(1)).alias("_n"))
         total = trips.count()
         frequent = counts.where(F.col("_n") >= hot_threshold(total)).select(F.col("source_file").alias("path"))
-        hot = files.join(F.broadcast(frequent), "path", "left_semi")
+        return files.join(F.broadcast(frequent), "path", "left_semi")
+
     salted = trips if ROW_SALT in trips.columns else with_row_salt(trips)
     return lookup(
         salted,
@@ -90,9 +90,10 @@ def attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = B
         ["source_file"],
         ["path"],
         {"modificationTime": "_file_time", "path": "_file_path"},
-        table_rows=rows,
+        table_rows=size["rows"],
         hot=hot,
         broadcast_max_bytes=broadcast_max_bytes,
+        string_bytes=int(size["path_bytes"] or 0),
         name="file",
     )
 

@@ -9,8 +9,8 @@ denormalization (fact + dimensions -> one wide master row per fact row).
 
 from __future__ import annotations
 
-from collections.abc import Callable, Mapping
-from dataclasses import dataclass, field
+from collections.abc import Callable, Mapping, Sequence
+from dataclasses import dataclass, field, replace
 
 from pyspark.sql import Column
 
@@ -58,6 +58,19 @@ class StarModel:
     fact_columns: tuple[str, ...]
     master_columns: tuple[str, ...]
 
+    def only(self, names: Sequence[str]) -> StarModel:
+        """The model with the dimensions ``names`` alone; their ids and columns are all that the fact keeps of keys."""
+        chosen = tuple(self.dimension(n) for n in names)
+        others = [d for d in self.dimensions if d not in chosen]
+        ids = {d.id_col for d in others}
+        gone = {d.input_name(c) for d in others for c in d.columns} - {d.input_name(c) for d in chosen for c in d.columns}
+        return replace(
+            self,
+            dimensions=chosen,
+            fact_columns=tuple(c for c in self.fact_columns if c not in ids),
+            master_columns=tuple(c for c in self.master_columns if c not in gone),
+        )
+
     def dimension(self, name: str) -> Dimension:
         for dim in self.dimensions:
             if dim.name == name:

@@ -16,9 +16,9 @@ from starforge.plans.model import StarModel
 from starforge.plans.star import Star, denormalize, load_dimensions, star_schema
 from starforge.plans.taxi import TAXI_MODEL, prepare_trips
 from starforge.session import materialize
-from starforge.sinks.tables import overwrite_table, publish_tables
+from starforge.sinks.tables import overwrite_table, publish_tables, quoted
 from starforge.sources.csv import read_trip_csv
-from starforge.sources.landing import list_files
+from starforge.sources.landing import full_path, list_files
 
 MASTER_TABLE = "master_table"
 
@@ -55,13 +55,13 @@ def latest_file_load(
     The newest file has the greatest modification time; ties go to the
     smallest path. A folder without any CSV file is an error.
     """
-    path = latest_path(list_files(spark, folder), folder)
+    path = latest_path(list_files(spark, folder), full_path(spark, folder))
     return load_file(spark, path, namespace, prefix, if_exists, model).withColumn("source_path", F.lit(path))
 
 
 def read_star(spark: SparkSession, namespace: str, prefix: str = "", model: StarModel = TAXI_MODEL) -> dict[str, DataFrame]:
     """The published tables of a star, by their unprefixed names."""
-    return {name: spark.table(f"{namespace}.{prefix}{name}") for name in model.table_names}
+    return {name: spark.table(quoted(f"{namespace}.{prefix}{name}")) for name in model.table_names}
 
 
 def refresh_master_table(

@@ -126,13 +126,12 @@ def distance_band_histogram(trips: DataFrame) -> DataFrame:
 def passenger_count_distribution(master: DataFrame) -> DataFrame:
     """Trips and revenue per passenger count, with each count's share of all trips.
 
-    The total is a single number (one global count) applied to every group, so
-    no window or join moves the grouped rows.
+    The total is the sum of the grouped counts, a handful of rows.
     """
-    total = master.count()
+    total = F.sum("trips").over(Window.partitionBy())
     return master.groupBy("passenger_count").agg(
         _rows().alias("trips"), exact_sum("total_amount").alias("revenue")
-    ).withColumn("trip_share", share(F.col("trips"), F.lit(total)))
+    ).withColumn("trip_share", share(F.col("trips"), total))
 
 
 def weekend_weekday_summary(master: DataFrame) -> DataFrame:
@@ -239,7 +238,7 @@ def trip_duration_by_vendor(trips: DataFrame) -> DataFrame:
         F.count(F.when(micros < 0, F.lit(1))).alias("negative_trips"),
         F.min(seconds).alias("min_seconds"),
         F.max(seconds).alias("max_seconds"),
-        F.try_divide(F.sum(micros).cast("double") / F.lit(1_000_000.0), F.count(micros).cast("double")).alias(
+        F.try_divide(F.sum(micros.cast("decimal(38,0)")).cast("double") / F.lit(1_000_000.0), F.count(micros).cast("double")).alias(
             "mean_seconds"
         ),
     )
@@ -254,7 +253,7 @@ def hourly_average_speed(trips: DataFrame) -> DataFrame:
     )
     micros = F.timestamp_diff("MICROSECOND", pick, drop)
     miles = F.sum(fixed("trip_distance")).cast("double")
-    hours = F.sum(micros).cast("double") / F.lit(3_600_000_000.0)
+    hours = F.sum(micros.cast("decimal(38,0)")).cast("double") / F.lit(3_600_000_000.0)
     return (
         trips.where(usable)
         .groupBy(F.hour(pick).alias("pick_hour"))

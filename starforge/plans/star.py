@@ -275,3 +275,18 @@ SELECT d.payment_type_name, COUNT(*) AS trips,
 FROM fact_table f LEFT JOIN payment_type_dim d ON f.payment_type_id = d.payment_type_id
 GROUP BY d.payment_type_name
 """
+
+# The pickup hour with the most trips under each rate label, ties to the earlier hour.
+BUSIEST_HOUR_STAR_SQL = """
+WITH hours AS (
+  SELECT r.rate_code_name, CAST(t.pick_hour AS INT) AS pick_hour, COUNT(*) AS trips,
+         CAST(SUM(CAST(f.total_amount AS DECIMAL(38,2))) AS DOUBLE) / NULLIF(CAST(COUNT(f.total_amount) AS DOUBLE), 0) AS mean_total
+  FROM fact_table f
+  JOIN rate_code_dim r ON f.rate_code_id = r.rate_code_id
+  JOIN datetime_dim t ON f.datetime_id = t.datetime_id
+  GROUP BY r.rate_code_name, t.pick_hour
+), ranked AS (
+  SELECT *, ROW_NUMBER() OVER (PARTITION BY rate_code_name ORDER BY trips DESC, pick_hour NULLS LAST) AS place FROM hours
+)
+SELECT rate_code_name, pick_hour, trips, mean_total FROM ranked WHERE place = 1
+"""

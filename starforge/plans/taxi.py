@@ -461,3 +461,21 @@ STAR_ROUND_TRIP_CHECK_SQL = """
 SELECT COUNT(*) AS input_rows, COUNT(*) AS output_rows, CAST(0 AS BIGINT) AS missing_rows, CAST(0 AS BIGINT) AS extra_rows
 FROM trip_records
 """
+
+MASTER_TABLE_CHOSEN_DIMS_SQL = f"""
+SELECT VendorID, tpep_pickup_datetime, tpep_dropoff_datetime,
+       pick_hour, pick_day, pick_month, pick_year, pick_weekday, drop_hour, drop_day, drop_month, drop_year, drop_weekday,
+       store_and_fwd_flag, payment_type, payment_type_name,
+       fare_amount, extra, mta_tax, tip_amount, tolls_amount, improvement_surcharge, total_amount
+FROM ({MASTER_TABLE_SQL}) m
+"""
+
+BUSIEST_HOUR_SQL = f"""
+WITH hours AS (
+  SELECT rate_code_name, pick_hour, COUNT(*) AS trips,
+         CAST(SUM(CAST(total_amount AS DECIMAL(38,2))) AS DOUBLE) / COUNT(total_amount) AS mean_total
+  FROM ({MASTER_TABLE_SQL}) m WHERE pick_hour IS NOT NULL AND RatecodeID IS NOT NULL
+  GROUP BY rate_code_name, pick_hour
+)
+SELECT * FROM hours QUALIFY ROW_NUMBER() OVER (PARTITION BY rate_code_name ORDER BY trips DESC, pick_hour) = 1
+"""

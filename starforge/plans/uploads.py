@@ -102,13 +102,13 @@ def newest_file_per_trigger(triggers: DataFrame, listing: DataFrame, folder: str
 def landing_notification_reconciliation(listing: DataFrame, deduped: DataFrame) -> DataFrame:
     """Paths listed without an upload notice, and notices about objects not listed.
 
-    Per path: listed or not, and distinct finalize, delete and other events.
+    Per path: listed or not, and its finalize, delete and other events (``deduped`` has one row per event).
     Returned only where the path is not listed or never had a finalize event.
     """
     per_path = deduped.groupBy(object_path().alias("path")).agg(
-        F.count_distinct(F.when(F.col("event_type") == FINALIZE, F.col("event_id"))).alias("finalize_events"),
-        F.count_distinct(F.when(F.col("event_type") == DELETE, F.col("event_id"))).alias("delete_events"),
-        F.count_distinct(
+        F.count(F.when(F.col("event_type") == FINALIZE, F.col("event_id"))).alias("finalize_events"),
+        F.count(F.when(F.col("event_type") == DELETE, F.col("event_id"))).alias("delete_events"),
+        F.count(
             F.when(~F.col("event_type").isin(FINALIZE, DELETE), F.col("event_id"))
         ).alias("other_events"),
     )

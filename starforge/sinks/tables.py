@@ -13,6 +13,7 @@ narrows the window in which readers see old and new tables mixed.
 
 from __future__ import annotations
 
+import re
 import uuid
 from collections.abc import Mapping
 from concurrent.futures import ThreadPoolExecutor
@@ -26,7 +27,22 @@ class TableExistsError(RuntimeError):
     """A target table exists and the mode forbids replacing it."""
 
 
+def quoted(name: str) -> str:
+    """A dotted table name with every part quoted, so that parts may be reserved words."""
+    return ".".join(f"`{part}`" for part in name.split("."))
+
+
+def _check_name(name: str) -> None:
+    """An error for names that the session catalog refuses, before any data is written."""
+    if not all(re.fullmatch(r"\w+", part, re.ASCII) for part in name.split(".")):
+        raise ValueError(f"table names hold letters, digits and _ only, not {name!r}")
+
+
 def snapshot_base(spark: SparkSession) -> str:
+    """Folder for table versions; an error on a cluster that names no shared warehouse folder."""
+    context = spark.sparkContext
+    if not context.master.startswith("local") and not context.getConf().get("spark.sql.warehouse.dir"):
+        raise RuntimeError("set spark.sql.warehouse.dir to a folder shared by all executors; tables are written there")
     return spark.conf.get("spark.sql.warehouse.dir").rstrip("/") + "/_snapshots"
 
 
@@ -41,8 +57,20 @@ def _stage(df: DataFrame, base: str, name: str) -> str:
 
 
 def _switch(spark: SparkSession, name: str, path: str, df: DataFrame) -> None:
-    spark.sql(f"DROP TABLE IF EXISTS {name}")
-    spark.catalog.createTable(name, path=path, source="parquet", schema=df.schema)
+    """Point ``name`` at ``path``. A table with the same columns is moved, so that readers always find it."""
+    table = quoted(name)
+    if spark.catalog.tableExists(table):
+        if _columns(spark.table(table)) == _columns(df):
+            location = path.replace("\\", "\\\\").replace("'", "\\'")
+            spark.sql(f"ALTER TABLE {table} SET LOCATION '{location}'")
+            spark.catalog.refreshTable(table)
+            return
+        spark.sql(f"DROP TABLE {table}")
+    spark.catalog.createTable(table, path=path, source="parquet", schema=df.schema)
+
+
+def _columns(df: DataFrame) -> list[tuple[str, str]]:
+    return [(f.name, f.dataType.simpleString()) for f in df.schema.fields]
 
 
 def overwrite_table(df: DataFrame, name: str, base_location: str | None = None) -> DataFrame:
@@ -51,11 +79,12 @@ def overwrite_table(df: DataFrame, name: str, base_location: str | None = None)
     Returns only after the write has completed. Earlier contents are no longer
     visible under the name.
     """
+    _check_name(name)
     spark = df.sparkSession
     base = base_location or snapshot_base(spark)
     path = _stage(df, base, name)
     _switch(spark, name, path, df)
-    return spark.table(name)
+    return spark.table(quoted(name))
 
 
 def publish_tables(
@@ -76,10 +105,12 @@ def publish_tables(
     if not tables:
         raise ValueError("no tables to publish")
     spark = next(iter(tables.values())).sparkSession
-    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {namespace}")
+    spark.sql(f"CREATE NAMESPACE IF NOT EXISTS {quoted(namespace)}")
     targets = {name: _qualified(namespace, prefix + name) for name in tables}
+    for target in targets.values():
+        _check_name(target)
     if if_exists == "fail":
-        existing = [t for t in targets.values() if spark.catalog.tableExists(t)]
+        existing = [t for t in targets.values() if spark.catalog.tableExists(quoted(t))]
         if existing:
             raise TableExistsError(f"tables exist: {', '.join(existing)}")
     base = base_location or snapshot_base(spark)
@@ -89,7 +120,7 @@ def publish_tables(
         staged = {name: f.result() for name, f in futures.items()}
     for name, df in tables.items():
         _switch(spark, targets[name], staged[name], df)
-    counts = [(prefix + name, spark.table(targets[name]).count()) for name in tables]
+    counts = [(prefix + name, spark.table(quoted(targets[name])).count()) for name in tables]
     return spark.createDataFrame(counts, "table_name string, row_count long")
 
 
@@ -110,6 +141,5 @@ def overwrite_split(df: DataFrame, flag: str, when_true: str, when_false: str, b
         part = f"{path}/{flag}={value}"
         hadoop_path = jvm.org.apache.hadoop.fs.Path(part)
         hadoop_path.getFileSystem(conf).mkdirs(hadoop_path)  # an empty half still gets a folder
-        spark.sql(f"DROP TABLE IF EXISTS {name}")
-        spark.catalog.createTable(name, path=part, source="parquet", schema=schema)
-    return spark.table(when_true), spark.table(when_false)
+        _switch(spark, name, part, spark.createDataFrame([], schema))
+    return spark.table(quoted(when_true)), spark.table(quoted(when_false))

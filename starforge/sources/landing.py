@@ -14,6 +14,13 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 
+def full_path(spark: SparkSession, path: str) -> str:
+    """``path`` as its file system writes it in listings, so that ``/in`` and ``file:///in/`` are one folder."""
+    hadoop_path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(path)
+    fs = hadoop_path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    return fs.makeQualified(hadoop_path).toString()
+
+
 def list_files(spark: SparkSession, folder: str) -> DataFrame:
     """Files directly in ``folder``; modificationTime as wall-clock in the session time zone."""
     jvm = spark.sparkContext._jvm

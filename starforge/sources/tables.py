@@ -3,45 +3,11 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
-
-_SCAN_POS = "_sf_scan_pos"
-
 
 def table_path(tables_dir: str, name: str) -> str:
     return f"{tables_dir.rstrip('/')}/{name}.parquet"
 
 
-# A scan of at most this many splits is small (each split holds at most spark.sql.files.maxPartitionBytes).
-SMALL_SCAN_SPLITS = 4
-# Spread a small scan over at most this many partitions.
-SMALL_SCAN_TARGET = 64
-
-
-def balanced(df: DataFrame) -> DataFrame:
-    """Spread a small scan that would otherwise keep most cores idle.
-
-    A small table stored as one row group is read by a single task, which then
-    also does all per-row work (time parsing, partial aggregation). A scan of at
-    most ``SMALL_SCAN_SPLITS`` splits is therefore hash-partitioned on each
-    row's position in the scan, over as many partitions as the session runs at
-    once (at most ``SMALL_SCAN_TARGET``). Positions are fixed for a given file,
-    so a retried task routes every row as before, and unlike a round-robin
-    repartition no sort is needed to make that so. Larger inputs already split
-    into many partitions and are never reshuffled. Filters meant for the scan
-    should be applied before this step: they cannot move past the scan-position
-    column.
-    """
-    try:
-        target = min(df.sparkSession.sparkContext.defaultParallelism, SMALL_SCAN_TARGET)
-        splits = df.rdd.getNumPartitions()
-    except Exception:  # sessions without RDD access: keep the scan as it is
-        return df
-    if splits > SMALL_SCAN_SPLITS or splits >= target:
-        return df
-    return df.withColumn(_SCAN_POS, F.monotonically_increasing_id()).repartition(target, _SCAN_POS).drop(_SCAN_POS)
-
-
 def read_table(spark: SparkSession, tables_dir: str, name: str) -> DataFrame:
     """The Parquet table ``name`` below ``tables_dir``; filters and projections push into the scan."""
     return spark.read.parquet(table_path(tables_dir, name))

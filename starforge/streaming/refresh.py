@@ -1,6 +1,7 @@
-"""Rebuild the published star whenever an upload notification says a new CSV landed.
+"""Rebuild the published star and its master table when a new CSV has landed.
 
-A Structured Streaming query drains new notifications into a trigger log
+``refresh_on_folder_change`` looks at the folder alone; ``refresh_on_upload`` waits for
+upload notifications. For the latter, a Structured Streaming query drains new notifications into a trigger log
 (deduplicated, exactly once per checkpoint). The tables always hold the rows of
 one file: the newest CSV directly in the landing folder whose modification time
 is not after the latest trigger. Listing the folder again on every run, and
@@ -25,9 +26,11 @@ from pyspark.sql.types import StructType
 
 from starforge.plans.landing import NoCandidateError, csv_candidates, newest_first
 from starforge.plans.model import StarModel
-from starforge.plans.pipeline import load_file
+from starforge.plans.pipeline import MASTER_TABLE, load_file, refresh_master_table
 from starforge.plans.taxi import TAXI_MODEL
-from starforge.sources.landing import list_files
+from starforge.plans.uploads import dedup_events
+from starforge.sinks.tables import quoted
+from starforge.sources.landing import full_path, list_files
 from starforge.streaming.uploads import read_notifications, run_to_parquet, trigger_stream
 
 IDENTITY_SCHEMA = "path string, modificationTime timestamp_ntz, length long, published_at_ms long"
@@ -62,30 +65,57 @@ def refresh_on_upload(
 ) -> DataFrame:
     """Drain new notifications and republish the star if the newest landing file changed.
 
-    Returns one row per published table: table_name, row_count, source_path.
+    The master table is rebuilt with it. Returns one row per star table: table_name, row_count, source_path.
     """
     stream = trigger_stream(read_notifications(spark, notifications_dir, notification_schema))
-    log = run_to_parquet(stream, f"{state_dir}/triggers", f"{state_dir}/checkpoint")
-    first_delivery = log.groupBy("event_id").agg(F.min("delivered_at").alias("delivered_at"))
-    latest_trigger = first_delivery.agg(F.max("delivered_at")).first()[0]
-
-    last = _last_published(spark, state_dir)
+    log = dedup_events(run_to_parquet(stream, f"{state_dir}/triggers", f"{state_dir}/checkpoint"))
+    latest_trigger = log.agg(F.max("delivered_at")).first()[0]
     if latest_trigger is not None:
         listing = list_files(spark, folder).where(F.col("modificationTime") <= F.lit(latest_trigger))
-        chosen = csv_candidates(listing, folder).orderBy(*newest_first()).limit(1).first()
-        if chosen is None and last is None:
-            raise NoCandidateError(f"no '.csv' file directly in {folder} at the latest trigger")
-        same = last is not None and chosen is not None and all(
-            chosen[c] == last[c] for c in ("path", "modificationTime", "length")
-        )
-        if chosen is not None and not same:
-            load_file(spark, chosen["path"], namespace, prefix, "replace", model)
-            _record_published(spark, state_dir, chosen)
-            last = chosen
+        _publish_newest(spark, listing, folder, namespace, state_dir, prefix, model)
 
+    last = _last_published(spark, state_dir)
     if last is None:
         return spark.createDataFrame([], "table_name string, row_count long, source_path string")
-    counts = [(name, spark.table(f"{namespace}.{prefix}{name}").count()) for name in model.table_names]
-    return spark.createDataFrame(counts, "table_name string, row_count long").withColumn(
-        "source_path", F.lit(last["path"])
-    )
+    return _stored_counts(spark, model.table_names, namespace, prefix).withColumn("source_path", F.lit(last["path"]))
+
+
+def refresh_on_folder_change(
+    spark: SparkSession,
+    folder: str,
+    namespace: str,
+    state_dir: str,
+    prefix: str = "",
+    model: StarModel = TAXI_MODEL,
+) -> DataFrame:
+    """Republish the star and the master table if the newest CSV in ``folder`` is not the one published last.
+
+    Needs no notifications: call it as often as the tables should be checked.
+    Returns one row per stored table: table_name, row_count, source_path and rebuilt
+    (whether this call published). A folder without any CSV file is an error.
+    """
+    rebuilt = _publish_newest(spark, list_files(spark, folder), folder, namespace, state_dir, prefix, model)
+    source = _last_published(spark, state_dir)["path"]
+    counts = _stored_counts(spark, (*model.table_names, MASTER_TABLE), namespace, prefix)
+    return counts.withColumns({"source_path": F.lit(source), "rebuilt": F.lit(rebuilt)})
+
+
+def _publish_newest(spark, listing, folder, namespace, state_dir, prefix, model) -> bool:
+    """Publish the newest listed CSV unless it is the published one; true if it did."""
+    chosen = csv_candidates(listing, full_path(spark, folder)).orderBy(*newest_first()).limit(1).first()
+    last = _last_published(spark, state_dir)
+    if chosen is None:
+        if last is None:
+            raise NoCandidateError(f"no '.csv' file directly in {folder}")
+        return False
+    if last is not None and all(chosen[c] == last[c] for c in ("path", "modificationTime", "length")):
+        return False
+    load_file(spark, chosen["path"], namespace, prefix, "replace", model)
+    refresh_master_table(spark, namespace, prefix, model)
+    _record_published(spark, state_dir, chosen)
+    return True
+
+
+def _stored_counts(spark: SparkSession, names, namespace: str, prefix: str) -> DataFrame:
+    counts = [(name, spark.table(quoted(f"{namespace}.{prefix}{name}")).count()) for name in names]
+    return spark.createDataFrame(counts, "table_name string, row_count long")

@@ -15,7 +15,8 @@ from starforge.plans.star import star_schema
 from starforge.plans.taxi import TAXI_MODEL, TRIP_SCHEMA, prepare_trips
 from starforge.plans.uploads import EVENT_COLUMNS
 from starforge.streaming import trips as trip_stream
-from starforge.streaming.uploads import dedup_stream, read_notifications, run_to_parquet
+from starforge.plans.uploads import dedup_events
+from starforge.streaming.uploads import delivery_stream, read_notifications, run_to_parquet
 
 from test_files_and_tables import ROWS
 
@@ -37,23 +38,25 @@ def _drop(spark, rows, folder, index):
     spark.createDataFrame(rows, EVENT_SCHEMA).coalesce(1).write.parquet(os.path.join(folder, f"batch{index}"))
 
 
-def test_dedup_stream_emits_each_event_once_across_restarts(spark):
+def test_each_event_counts_once_in_any_order_of_delivery(spark):
     root = tempfile.mkdtemp(prefix="run-dedup-")
     incoming, state = os.path.join(root, "in"), os.path.join(root, "state")
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
 
     def run():
-        stream = dedup_stream(read_notifications(spark, incoming + "/*", schema))
-        return run_to_parquet(stream, f"{state}/out", f"{state}/checkpoint")
+        stream = delivery_stream(read_notifications(spark, incoming + "/*", schema))
+        log = dedup_events(run_to_parquet(stream, f"{state}/out", f"{state}/checkpoint"))
+        return {r["event_id"]: r["delivered_at"] for r in log.collect()}
 
+    day = 24 * 60
     # made-up notifications: event 1 delivered twice in one batch and again later, event 2 logged twice exactly
     _drop(spark, [_event(1, 5), _event(1, 2), _event(2, 3), _event(2, 3)], incoming, 0)
-    first = {r["event_id"]: r["delivered_at"] for r in run().collect()}
-    assert first == {1: _t(2), 2: _t(3)}
-    _drop(spark, [_event(1, 9), _event(3, 10)], incoming, 1)
-    second = run().collect()
-    assert sorted(r["event_id"] for r in second) == [1, 2, 3]
-    assert run().count() == 3  # a restart with nothing new emits nothing
+    assert run() == {1: _t(2), 2: _t(3)}
+    # a redelivery after 30 days, an event 19 days older than all others, an earlier delivery that arrives second
+    _drop(spark, [_event(1, 30 * day), _event(3, -19 * day), _event(2, 1)], incoming, 1)
+    expected = {1: _t(2), 2: _t(1), 3: _t(-19 * day)}
+    assert run() == expected
+    assert run() == expected  # a restart with nothing new changes nothing
 
 
 def test_trip_stream_totals_survive_a_restart(spark, sf001):
@@ -174,14 +177,14 @@ def test_continuous_and_drained_runs_share_one_commit_log(spark):
     incoming, state = os.path.join(root, "in"), os.path.join(root, "state")
     schema = spark.createDataFrame([], EVENT_SCHEMA).schema
     _drop(spark, [_event(1, 1), _event(2, 2)], incoming, 0)
-    query = start_to_parquet(dedup_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint", "1 second")
+    query = start_to_parquet(delivery_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint", "1 second")
     try:
         query.processAllAvailable()
     finally:
         query.stop()
     _drop(spark, [_event(2, 3), _event(3, 4)], incoming, 1)
-    drained = run_to_parquet(dedup_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint")
-    assert sorted(r["event_id"] for r in drained.collect()) == [1, 2, 3]
+    drained = run_to_parquet(delivery_stream(read_notifications(spark, incoming + "/*", schema)), f"{state}/out", f"{state}/checkpoint")
+    assert sorted(r["event_id"] for r in drained.collect()) == [1, 2, 2, 3]
 
 
 def test_key_growth_by_file_matches_brute_force(spark, sf001):
