@@ -3,13 +3,15 @@
 Every document is cut into overlapping blocks by its content. A passage of the
 wanted length always lies in one block, at an anchor that depends on the passage
 alone, so equal passages meet under equal anchors. Blocks that occur elsewhere as a
-whole are settled at once; only where blocks under one anchor differ are their
-passages looked up one by one.
+whole are settled at once. Where blocks under one anchor differ, they are cut into
+pieces of a few passages and treated likewise; only pieces in which a match begins or
+ends are looked up passage by passage.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Iterator
+from functools import reduce
 
 import numpy as np
 import pyarrow as pa
@@ -22,6 +24,8 @@ _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 #: Passages are cut from texts in parts of so many units, which bounds memory for very long texts.
 PART = 1 << 19
+#: Passages in a piece of a block.
+PIECE = 8
 
 
 class RollingHash:
@@ -55,7 +59,7 @@ def window_minimum(values: np.ndarray, width: int) -> np.ndarray:
 
 
 def blocks_of(values: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.ndarray, ...]]:
-    """Blocks as (anchor, content, first start, number of starts), part by part.
+    """Blocks as (anchor, content, first start, number of starts, place of the anchor after the first start), part by part.
 
     The anchor of a passage is its ``gram`` consecutive units with the smallest hash,
     the leftmost of equals. A block is a run of passage starts with one anchor.
@@ -70,13 +74,34 @@ def blocks_of(values: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.n
         first = np.concatenate([[0], np.flatnonzero(np.diff(anchor)) + 1])
         last = np.concatenate([first[1:], [len(anchor)]])
         content = rolling.of(first, last - 1 + length) + (anchor[first] - first).astype(np.uint64)
-        yield hashes[anchor[first]], content, first + base, last - first
+        yield hashes[anchor[first]], content, first + base, last - first, anchor[first] - first
+
+
+def pieces_of(rolling: RollingHash, blocks: list[dict], length: int) -> tuple[np.ndarray, ...]:
+    """Cut blocks into pieces: (block, core, whole, start, starts, hashes of the passages).
+
+    Pieces are laid out from the anchor, so equal passages lie in pieces of one
+    number. A piece's core is the text that all its passages share: no passage of it
+    occurs elsewhere unless the core does.
+    """
+    start, starts, at = (np.array([b[k] for b in blocks], dtype=np.int64) for k in ("start", "starts", "at"))
+    starts = np.clip(len(rolling.sums) - length - start, 0, starts)
+    block = np.repeat(np.arange(len(blocks)), starts)
+    passage = np.arange(len(block)) - np.repeat(np.cumsum(starts) - starts, starts) + start[block]
+    anchor = (start + at)[block]
+    number = (passage - anchor) // PIECE
+    first = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(number, prepend=number[:1]))
+    last = np.append(first[1:], len(block)) - 1
+    origin = anchor[first] + number[first] * PIECE
+    core = rolling.of(origin + PIECE - 1, origin + length) + number[first].astype(np.uint64)
+    whole = rolling.of(passage[first], passage[last] + length) + (passage[first] - origin).astype(np.uint64)
+    return block[first], core, whole, passage[first], last - first + 1, rolling.of(passage, passage + length)
 
 
 def _map(rows: DataFrame, schema: str, make: Callable[[pa.RecordBatch, int], Iterator[list[np.ndarray]]]) -> DataFrame:
     """Give each row's arrays as rows of ``schema``."""
     names = [f.split()[0] for f in schema.split(",")]
-    types = [np.int64 if f.split()[1] == "long" else np.int32 for f in schema.split(",")]
+    types = [_TYPES[f.split()[1]] for f in schema.split(",")]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
@@ -94,9 +119,18 @@ def _map(rows: DataFrame, schema: str, make: Callable[[pa.RecordBatch, int], Ite
     return rows.mapInArrow(run, schema)
 
 
-def _batch(held: list[list[np.ndarray]], names: list[str], types: list[type]) -> pa.RecordBatch:
+def _batch(held: list[list[np.ndarray]], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
+    """One batch of all parts. A column of arrays comes last; the column before it has their lengths."""
     columns = [np.concatenate(c) for c in zip(*held)]
-    return pa.RecordBatch.from_arrays([pa.array(c.view(t) if c.dtype == np.uint64 else c.astype(t)) for c, t in zip(columns, types)], names)
+    columns = [c.view(np.int64) if c.dtype == np.uint64 else c for c in columns]
+    arrays = [pa.array(c, type=t) for c, t in zip(columns, types) if not pa.types.is_list(t)]
+    if pa.types.is_list(types[-1]):
+        ends = np.concatenate([[0], np.cumsum(columns[-2])]).astype(np.int32)
+        arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[-1])))
+    return pa.RecordBatch.from_arrays(arrays, names)
+
+
+_TYPES = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
 
 
 def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length: int, gram: int, earlier: bool) -> DataFrame:
@@ -110,10 +144,10 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
 
     def cut(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
         values = units(batch.column(1)[i].as_py())
-        for anchor, content, start, starts in blocks_of(values, length, gram):
-            yield [np.full(len(start), batch.column(0)[i].as_py()), anchor, content, start, starts]
+        for block in blocks_of(values, length, gram):
+            yield [np.full(len(block[0]), batch.column(0)[i].as_py()), *block]
 
-    blocks = materialize(_map(texts, "doc_id long,anchor long,content long,start int,starts int", cut), "blocks")
+    blocks = materialize(_map(texts, "doc_id long,anchor long,content long,start int,starts int,at int", cut), "blocks")
     shared = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1")
     met = materialize(blocks.join(materialize(shared.drop("n"), "anchors"), "anchor"), "met")
     known = met.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
@@ -121,26 +155,36 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
     looked_up = materialize(met.join(materialize(known, "known"), ["anchor", "content"]).withColumn("settled", settled), "looked-up")
 
     # Every content is asked about once more where it is open, or at one place that stands for all settled ones.
-    one_place = looked_up.where("differ and settled").groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "starts")).alias("p"))
-    asked = looked_up.where("differ and not settled").select("doc_id", "anchor", "start", "starts", F.lit(True).alias("open"))
+    one_place = looked_up.where("differ and settled").groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "starts", "at")).alias("p"))
+    asked = looked_up.where("differ and not settled").select("doc_id", "anchor", "start", "starts", "at", F.lit(1).alias("open"))
     if not earlier:  # else the first document's own block is open
-        asked = asked.union(one_place.select("p.doc_id", "anchor", "p.start", "p.starts", F.lit(False)))
-    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "starts", "open")).alias("blocks"))
-
-    def passages(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
-        rolling = RollingHash(units(batch.column(1)[i].as_py()))
-        for block in batch.column(2)[i].as_py():
-            start = np.arange(block["start"], min(block["start"] + block["starts"], len(rolling.sums) - length))
-            passage = rolling.of(start, start + length)
-            yield [np.full(len(start), x) for x in (batch.column(0)[i].as_py(), block["anchor"])] + [passage, start, np.full(len(start), block["open"])]
-
-    schema = "doc_id long,anchor long,passage long,start int,open int"
-    single = materialize(_map(texts.join(asked, "doc_id"), schema, passages), "passages")
+        asked = asked.union(one_place.select("p.doc_id", "anchor", "p.start", "p.starts", "p.at", F.lit(0)))
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "starts", "at", "open")).alias("blocks"))
+
+    def cut_finer(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
+        asked_blocks = batch.column(2)[i].as_py()
+        block, core, whole, start, starts, passages = pieces_of(RollingHash(units(batch.column(1)[i].as_py())), asked_blocks, length)
+        anchor, is_open = (np.array([b[k] for b in asked_blocks], dtype=np.int64)[block] for k in ("anchor", "open"))
+        yield [np.full(len(block), batch.column(0)[i].as_py()), anchor, core, whole, is_open, start, starts, passages]
+
+    schema = "doc_id long,anchor long,core long,whole long,open int,start int,starts int,passages array<long>"
+    pieces = materialize(_map(texts.join(asked, "doc_id"), schema, cut_finer), "pieces")
+    wholes = pieces.groupBy("anchor", "core", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
+    wholes = materialize(wholes, "wholes")
+    cores = wholes.groupBy("anchor", "core").agg(F.sum("places").alias("n"), (F.count("*") > 1).alias("differ")).where("n > 1").drop("n")
+    wholes = materialize(wholes.join(materialize(cores, "cores"), ["anchor", "core"]), "shared-wholes")
+    matched = pieces.join(wholes, ["anchor", "core", "whole"]).withColumn("settled", settled)
+    matched = materialize(matched.withColumn("passages", F.when(F.col("differ") & (F.col("doc_id") == F.col("first")), F.col("passages"))), "matched")
+
+    single = matched.where("passages is not null").select(
+        "doc_id", "anchor", "start", (F.col("open") == 1) & ~F.col("settled"), F.posexplode("passages").alias("i", "passage")
+    ).toDF("doc_id", "anchor", "start", "open", "i", "passage")
     elsewhere = single.groupBy("anchor", "passage").agg(F.min("doc_id").alias("least"), F.count("*").alias("places")).where("places > 1")
-    single = single.where("open = 1").join(materialize(elsewhere, "elsewhere"), ["anchor", "passage"])
+    single = single.where("open").join(materialize(elsewhere, "elsewhere"), ["anchor", "passage"])
     single = single.where("least < doc_id") if earlier else single
-    whole = looked_up.where("settled").select("doc_id", "start", "starts")
-    return whole.union(single.select("doc_id", "start", F.lit(1))).groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("found"))
+    found = [looked_up.where("settled"), matched.where("settled and open = 1"), single.select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("starts"))]
+    runs = reduce(DataFrame.union, [f.select("doc_id", "start", "starts") for f in found])
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("found"))
 
 
 def covered(found: list[dict] | None, length: int, units: int) -> np.ndarray:

@@ -70,7 +70,7 @@ def test_repeated_bytes_match_a_window_by_window_search(spark, texts):
 
 def test_blocks_of_long_texts_cover_every_start_once():
     values = np.random.default_rng(0).integers(0, 2**64, 1_200_000, dtype=np.uint64)
-    starts = np.concatenate([np.stack([first, count]) for _, _, first, count in blocks_of(values, 50, 8)], axis=1)
+    starts = np.concatenate([np.stack([first, count]) for _, _, first, count, _ in blocks_of(values, 50, 8)], axis=1)
     assert starts[0][0] == 0 and (starts[0][1:] == (starts[0] + starts[1])[:-1]).all()
     assert starts[0][-1] + starts[1][-1] == len(values) - 49
 
