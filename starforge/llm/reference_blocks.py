@@ -15,10 +15,10 @@ from functools import reduce
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from starforge.session import materialize
+from starforge.session import scratch_path
 
 _BASE = np.uint64(0x9E3779B97F4A7C15)
 _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
@@ -133,6 +133,23 @@ def _batch(held: list[list[np.ndarray]], names: list[str], types: list[pa.DataTy
 _TYPES = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
 
 
+class Steps:
+    """Tables between the steps of one run, in the session's shared folder, dropped once no later step reads them."""
+
+    def __init__(self):
+        self.paths: dict[str, str] = {}
+
+    def keep(self, rows: DataFrame, name: str) -> DataFrame:
+        self.paths[name] = path = scratch_path(rows.sparkSession, name)
+        rows.write.parquet(path)
+        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+
+    def drop(self, spark: SparkSession, *names: str) -> None:
+        for name in names:
+            path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(self.paths.pop(name))
+            path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).delete(path, True)
+
+
 def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length: int, gram: int, earlier: bool) -> DataFrame:
     """Passages of ``length`` units that occur elsewhere: (doc_id, found), found being an array of (start, starts).
 
@@ -140,6 +157,7 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
     ``earlier`` a passage counts if it also starts in a document with a smaller id,
     else if it starts at any other place. Each (start, starts) is a run of starts.
     """
+    steps, spark = Steps(), docs.sparkSession
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def cut(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
@@ -147,12 +165,14 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
         for block in blocks_of(values, length, gram):
             yield [np.full(len(block[0]), batch.column(0)[i].as_py()), *block]
 
-    blocks = materialize(_map(texts, "doc_id long,anchor long,content long,start int,starts int,at int", cut), "blocks")
+    blocks = steps.keep(_map(texts, "doc_id long,anchor long,content long,start int,starts int,at int", cut), "blocks")
     shared = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1")
-    met = materialize(blocks.join(materialize(shared.drop("n"), "anchors"), "anchor"), "met")
+    met = steps.keep(blocks.join(steps.keep(shared.drop("n"), "anchors"), "anchor"), "met")
     known = met.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
     settled = F.col("first") < F.col("doc_id") if earlier else F.col("places") > 1
-    looked_up = materialize(met.join(materialize(known, "known"), ["anchor", "content"]).withColumn("settled", settled), "looked-up")
+    looked_up = steps.keep(met.join(steps.keep(known, "known"), ["anchor", "content"]).withColumn("settled", settled), "looked-up")
+
+    steps.drop(spark, "blocks", "anchors", "met", "known")
 
     # Every content is asked about once more where it is open, or at one place that stands for all settled ones.
     one_place = looked_up.where("differ and settled").groupBy("anchor", "content").agg(F.min(F.struct("doc_id", "start", "starts", "at")).alias("p"))
@@ -168,19 +188,22 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
         yield [np.full(len(block), batch.column(0)[i].as_py()), anchor, core, whole, is_open, start, starts, passages]
 
     schema = "doc_id long,anchor long,core long,whole long,open int,start int,starts int,passages array<long>"
-    pieces = materialize(_map(texts.join(asked, "doc_id"), schema, cut_finer), "pieces")
+    pieces = steps.keep(_map(texts.join(asked, "doc_id"), schema, cut_finer), "pieces")
     wholes = pieces.groupBy("anchor", "core", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
-    wholes = materialize(wholes, "wholes")
-    cores = wholes.groupBy("anchor", "core").agg(F.sum("places").alias("n"), (F.count("*") > 1).alias("differ")).where("n > 1").drop("n")
-    wholes = materialize(wholes.join(materialize(cores, "cores"), ["anchor", "core"]), "shared-wholes")
+    wholes = steps.keep(wholes, "wholes")
+    differ = F.count("*") > 1
+    differ = differ if earlier else differ & (F.min("places") == 1)  # else all are settled
+    cores = wholes.groupBy("anchor", "core").agg(F.sum("places").alias("n"), differ.alias("differ")).where("n > 1").drop("n")
+    wholes = steps.keep(wholes.join(steps.keep(cores, "cores"), ["anchor", "core"]), "shared-wholes")
     matched = pieces.join(wholes, ["anchor", "core", "whole"]).withColumn("settled", settled)
-    matched = materialize(matched.withColumn("passages", F.when(F.col("differ") & (F.col("doc_id") == F.col("first")), F.col("passages"))), "matched")
+    matched = steps.keep(matched.withColumn("passages", F.when(F.col("differ") & (F.col("doc_id") == F.col("first")), F.col("passages"))), "matched")
+    steps.drop(spark, "pieces", "wholes", "cores", "shared-wholes")
 
     single = matched.where("passages is not null").select(
         "doc_id", "anchor", "start", (F.col("open") == 1) & ~F.col("settled"), F.posexplode("passages").alias("i", "passage")
     ).toDF("doc_id", "anchor", "start", "open", "i", "passage")
     elsewhere = single.groupBy("anchor", "passage").agg(F.min("doc_id").alias("least"), F.count("*").alias("places")).where("places > 1")
-    single = single.where("open").join(materialize(elsewhere, "elsewhere"), ["anchor", "passage"])
+    single = single.where("open").join(steps.keep(elsewhere, "elsewhere"), ["anchor", "passage"])
     single = single.where("least < doc_id") if earlier else single
     found = [looked_up.where("settled"), matched.where("settled and open = 1"), single.select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("starts"))]
     runs = reduce(DataFrame.union, [f.select("doc_id", "start", "starts") for f in found])
