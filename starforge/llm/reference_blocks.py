@@ -26,6 +26,8 @@ _BASE_INVERSE = np.uint64(pow(0x9E3779B97F4A7C15, -1, 2**64))
 PART = 1 << 19
 #: Passages in a piece of a block.
 PIECE = 8
+#: Spark's setting that deletes a query's shuffle files as soon as it has ended.
+_SHUFFLE_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
 
 
 class RollingHash:
@@ -140,9 +142,16 @@ class Steps:
         self.paths: dict[str, str] = {}
 
     def keep(self, rows: DataFrame, name: str) -> DataFrame:
-        self.paths[name] = path = scratch_path(rows.sparkSession, name)
-        rows.write.parquet(path)
-        return rows.sparkSession.read.schema(rows.schema).parquet(path)
+        """Write ``rows`` and read them back. No later step needs the shuffle files of the write, so they go at once."""
+        spark = rows.sparkSession
+        self.paths[name] = path = scratch_path(spark, name)
+        before = spark.conf.get(_SHUFFLE_CLEANUP, "false")
+        spark.conf.set(_SHUFFLE_CLEANUP, "true")
+        try:
+            rows.write.parquet(path)
+        finally:
+            spark.conf.set(_SHUFFLE_CLEANUP, before)
+        return spark.read.schema(rows.schema).parquet(path)
 
     def drop(self, spark: SparkSession, *names: str) -> None:
         for name in names:
