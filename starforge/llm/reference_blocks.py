@@ -79,25 +79,30 @@ def blocks_of(values: np.ndarray, length: int, gram: int) -> Iterator[tuple[np.n
         yield hashes[anchor[first]], content, first + base, last - first, anchor[first] - first
 
 
+def passages_of(rolling: RollingHash, runs: list[dict], length: int) -> tuple[np.ndarray, np.ndarray]:
+    """Where the passages of all runs (start, starts) begin: (number of the run, start), within the text."""
+    start, starts = (np.array([r[k] for r in runs], dtype=np.int64) for k in ("start", "starts"))
+    starts = np.clip(len(rolling.sums) - length - start, 0, starts)
+    run = np.repeat(np.arange(len(runs)), starts)
+    return run, np.arange(len(run)) - np.repeat(np.cumsum(starts) - starts, starts) + start[run]
+
+
 def pieces_of(rolling: RollingHash, blocks: list[dict], length: int) -> tuple[np.ndarray, ...]:
-    """Cut blocks into pieces: (block, core, whole, start, starts, hashes of the passages).
+    """Cut blocks into pieces: (block, core, whole, start, starts).
 
     Pieces are laid out from the anchor, so equal passages lie in pieces of one
     number. A piece's core is the text that all its passages share: no passage of it
     occurs elsewhere unless the core does.
     """
-    start, starts, at = (np.array([b[k] for b in blocks], dtype=np.int64) for k in ("start", "starts", "at"))
-    starts = np.clip(len(rolling.sums) - length - start, 0, starts)
-    block = np.repeat(np.arange(len(blocks)), starts)
-    passage = np.arange(len(block)) - np.repeat(np.cumsum(starts) - starts, starts) + start[block]
-    anchor = (start + at)[block]
+    block, passage = passages_of(rolling, blocks, length)
+    anchor = np.array([b["start"] + b["at"] for b in blocks], dtype=np.int64)[block]
     number = (passage - anchor) // PIECE
     first = np.flatnonzero(np.diff(block, prepend=-1) | np.diff(number, prepend=number[:1]))
     last = np.append(first[1:], len(block)) - 1
     origin = anchor[first] + number[first] * PIECE
     core = rolling.of(origin + PIECE - 1, origin + length) + number[first].astype(np.uint64)
     whole = rolling.of(passage[first], passage[last] + length) + (passage[first] - origin).astype(np.uint64)
-    return block[first], core, whole, passage[first], last - first + 1, rolling.of(passage, passage + length)
+    return block[first], core, whole, passage[first], last - first + 1
 
 
 def _map(rows: DataFrame, schema: str, make: Callable[[pa.RecordBatch, int], Iterator[list[np.ndarray]]]) -> DataFrame:
@@ -122,17 +127,13 @@ def _map(rows: DataFrame, schema: str, make: Callable[[pa.RecordBatch, int], Ite
 
 
 def _batch(held: list[list[np.ndarray]], names: list[str], types: list[pa.DataType]) -> pa.RecordBatch:
-    """One batch of all parts. A column of arrays comes last; the column before it has their lengths."""
+    """One batch of all parts."""
     columns = [np.concatenate(c) for c in zip(*held)]
     columns = [c.view(np.int64) if c.dtype == np.uint64 else c for c in columns]
-    arrays = [pa.array(c, type=t) for c, t in zip(columns, types) if not pa.types.is_list(t)]
-    if pa.types.is_list(types[-1]):
-        ends = np.concatenate([[0], np.cumsum(columns[-2])]).astype(np.int32)
-        arrays.append(pa.ListArray.from_arrays(pa.array(ends), pa.array(columns[-1])))
-    return pa.RecordBatch.from_arrays(arrays, names)
+    return pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types)], names)
 
 
-_TYPES = {"long": pa.int64(), "int": pa.int32(), "array<long>": pa.list_(pa.int64())}
+_TYPES = {"long": pa.int64(), "int": pa.int32()}
 
 
 class Steps:
@@ -192,11 +193,11 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
 
     def cut_finer(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
         asked_blocks = batch.column(2)[i].as_py()
-        block, core, whole, start, starts, passages = pieces_of(RollingHash(units(batch.column(1)[i].as_py())), asked_blocks, length)
+        block, core, whole, start, starts = pieces_of(RollingHash(units(batch.column(1)[i].as_py())), asked_blocks, length)
         anchor, is_open = (np.array([b[k] for b in asked_blocks], dtype=np.int64)[block] for k in ("anchor", "open"))
-        yield [np.full(len(block), batch.column(0)[i].as_py()), anchor, core, whole, is_open, start, starts, passages]
+        yield [np.full(len(block), batch.column(0)[i].as_py()), anchor, core, whole, is_open, start, starts]
 
-    schema = "doc_id long,anchor long,core long,whole long,open int,start int,starts int,passages array<long>"
+    schema = "doc_id long,anchor long,core long,whole long,open int,start int,starts int"
     pieces = steps.keep(_map(texts.join(asked, "doc_id"), schema, cut_finer), "pieces")
     wholes = pieces.groupBy("anchor", "core", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
     wholes = steps.keep(wholes, "wholes")
@@ -204,17 +205,25 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
     differ = differ if earlier else differ & (F.min("places") == 1)  # else all are settled
     cores = wholes.groupBy("anchor", "core").agg(F.sum("places").alias("n"), differ.alias("differ")).where("n > 1").drop("n")
     wholes = steps.keep(wholes.join(steps.keep(cores, "cores"), ["anchor", "core"]), "shared-wholes")
-    matched = pieces.join(wholes, ["anchor", "core", "whole"]).withColumn("settled", settled)
-    matched = steps.keep(matched.withColumn("passages", F.when(F.col("differ") & (F.col("doc_id") == F.col("first")), F.col("passages"))), "matched")
+    matched = steps.keep(pieces.join(wholes, ["anchor", "core", "whole"]).withColumn("settled", settled), "matched")
     steps.drop(spark, "pieces", "wholes", "cores", "shared-wholes")
 
-    single = matched.where("passages is not null").select(
-        "doc_id", "anchor", "start", (F.col("open") == 1) & ~F.col("settled"), F.posexplode("passages").alias("i", "passage")
-    ).toDF("doc_id", "anchor", "start", "open", "i", "passage")
+    # Of equal pieces those in the first document stand for all.
+    is_asked = (F.col("open") == 1) & ~F.col("settled")
+    asked = matched.where("differ and doc_id = first").select("doc_id", "anchor", "start", "starts", is_asked.cast("int").alias("open"))
+    asked = asked.groupBy("doc_id").agg(F.collect_list(F.struct("anchor", "start", "starts", "open")).alias("pieces"))
+
+    def cut_passages(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
+        rolling, asked_pieces = RollingHash(units(batch.column(1)[i].as_py())), batch.column(2)[i].as_py()
+        piece, start = passages_of(rolling, asked_pieces, length)
+        anchor, is_open = (np.array([p[k] for p in asked_pieces], dtype=np.int64)[piece] for k in ("anchor", "open"))
+        yield [np.full(len(piece), batch.column(0)[i].as_py()), anchor, is_open, start, rolling.of(start, start + length)]
+
+    single = steps.keep(_map(texts.join(asked, "doc_id"), "doc_id long,anchor long,open int,start int,passage long", cut_passages), "passages")
     elsewhere = single.groupBy("anchor", "passage").agg(F.min("doc_id").alias("least"), F.count("*").alias("places")).where("places > 1")
-    single = single.where("open").join(steps.keep(elsewhere, "elsewhere"), ["anchor", "passage"])
+    single = single.where("open = 1").join(steps.keep(elsewhere, "elsewhere"), ["anchor", "passage"])
     single = single.where("least < doc_id") if earlier else single
-    found = [looked_up.where("settled"), matched.where("settled and open = 1"), single.select("doc_id", (F.col("start") + F.col("i")).alias("start"), F.lit(1).alias("starts"))]
+    found = [looked_up.where("settled"), matched.where("settled and open = 1"), single.withColumn("starts", F.lit(1))]
     runs = reduce(DataFrame.union, [f.select("doc_id", "start", "starts") for f in found])
     return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("found"))
 
