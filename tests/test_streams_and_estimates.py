@@ -69,11 +69,22 @@ def test_trip_stream_totals_survive_a_restart(spark, sf001):
 
     def run():
         stream = trip_stream.hourly_revenue_rows(trip_stream.read_trips(spark, incoming + "/*", raw.schema))
-        return trip_stream.hourly_revenue(run_to_parquet(stream, f"{state}/out", f"{state}/checkpoint"))
+        rows = run_to_parquet(stream, f"{state}/out", f"{state}/checkpoint")
+        return trip_stream.hourly_revenue(trip_stream.partial_totals(rows, ["window_start"], f"{state}/totals"))
+
+    def stored():
+        totals = spark.read.parquet(f"{state}/totals")
+        return {(r["sink_file"], r["part"]) for r in totals.select("sink_file", F.col("_metadata.file_name").alias("part")).collect()}
 
     run()
+    first = stored()
     raw.where(~F.col("source_file").isin(files[:half])).write.parquet(os.path.join(incoming, "wave2"))
     run()
+    second = stored()
+    assert first < second and not {f for f, _ in first} & {f for f, _ in second - first}  # only new sink files were read
+    # the same sums written once more, as by two runs at once
+    spark.read.parquet(f"{state}/totals").write.parquet(f"{root}/again")
+    spark.read.parquet(f"{root}/again").write.mode("append").parquet(f"{state}/totals")
     got = sorted(map(tuple, run().collect()))
     want = sorted(map(tuple, trip_stream.hourly_revenue(trip_stream.hourly_revenue_rows(raw)).collect()))
     assert got == want
