@@ -60,8 +60,8 @@ def mix(
     that its last document may give only its first words. Running totals are sums per
     key range plus sums inside each range, hence no source passes through one task.
 
-    Returns doc_id, size, source_size, target and taken (words taken, repeats
-    counted). Null texts have size 0 and give nothing; repeated rows count each;
+    Returns doc_id, size, source_size, target, taken (words taken, repeats counted)
+    and text_hash (XXH64 of the text, to tell rows with a null or repeated id apart). Null texts have size 0 and give nothing; repeated rows count each;
     a table without rows gives none. Reruns give the same result.
     """
     sizes = materialize(
@@ -70,6 +70,7 @@ def mix(
             F.col("source").cast("string").alias("source"),
             word_count(F.col("text")).alias("size"),
             F.xxhash64(F.lit(seed), "doc_id").alias("key"),
+            F.xxhash64("text").alias("text_hash"),
         ),
         "sizes",
     ).withColumn("key_range", F.shiftrightunsigned("key", 64 - KEY_RANGE_BITS))
@@ -79,7 +80,7 @@ def mix(
     ranges = keyed.groupBy("source_no", "key_range").agg(F.sum("size").alias("range_size"))
     earlier = W.partitionBy("source_no").orderBy("key_range").rowsBetween(W.unboundedPreceding, -1)
     ranges = ranges.select("source_no", "key_range", F.sum("range_size").over(earlier).alias("in_ranges"))
-    inside = W.partitionBy("source_no", "key_range").orderBy("key", "doc_id", "size").rowsBetween(W.unboundedPreceding, -1)
+    inside = W.partitionBy("source_no", "key_range").orderBy("key", "doc_id", "text_hash").rowsBetween(W.unboundedPreceding, -1)
     placed = (
         keyed.withColumn("in_range", F.sum("size").over(inside))
         .join(ranges, ["source_no", "key_range"])
@@ -95,12 +96,14 @@ def mix(
         "source_size",
         "target",
         (F.col("epochs") * F.col("size") + partial).cast("long").alias("taken"),
+        "text_hash",
     )
 
 
 def mixed_documents(docs: DataFrame, weights: Sequence[float] = (3, 1, 2), share: float = 1.5, max_epochs: float = 2.0) -> DataFrame:
     """The documents that :func:`mix` takes words of: their columns, then size, source_size, target and taken."""
-    plan = mix(docs, weights, share, max_epochs).where("taken > 0").dropDuplicates(["doc_id"])
-    added = [c for c in plan.columns if c != "doc_id"]
+    plan = mix(docs, weights, share, max_epochs).where("taken > 0").dropDuplicates(["doc_id", "text_hash"])
+    added = ["size", "source_size", "target", "taken"]
     own = [F.col(f"d.{c}") for c in docs.columns if c not in added]
-    return docs.alias("d").join(plan.alias("p"), F.col("d.doc_id") == F.col("p.doc_id")).select(*own, *[F.col(f"p.{c}") for c in added])
+    same = F.col("d.doc_id").eqNullSafe(F.col("p.doc_id")) & (F.xxhash64("d.text") == F.col("p.text_hash"))
+    return docs.alias("d").join(plan.alias("p"), same).select(*own, *[F.col(f"p.{c}") for c in added])

@@ -48,7 +48,7 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     def make() -> Callable[[str], tuple]:
         return lambda text: (_signed(fingerprint(text, shingle)),)
 
-    return map_texts(docs.select("doc_id", "text"), "doc_id long,bits long", make)
+    return map_texts(docs.select("doc_id", "text"), "bits long", make)
 
 
 def close_links(prints: DataFrame) -> DataFrame:
@@ -102,6 +102,12 @@ def near_duplicate_groups(docs: DataFrame, shingle: int = 3) -> DataFrame:
 
 
 def drop_near_duplicates(docs: DataFrame, shingle: int = 3) -> DataFrame:
-    """One document of each near-duplicate group, the one with the smallest doc_id; all columns stay."""
-    first = near_duplicate_groups(docs, shingle).where("doc_id = component_id").select("doc_id").distinct()
-    return docs.join(first, "doc_id", "left_semi").select(docs.columns)
+    """One document of each near-duplicate group, the one with the smallest doc_id; all columns stay.
+
+    Of rows that repeat id and text one stays. Rows without an id cannot be told apart
+    by group and stay as they are.
+    """
+    named = docs.where("doc_id is not null")
+    first = near_duplicate_groups(named, shingle).where("doc_id = component_id").select("doc_id").distinct()
+    kept = named.join(first, "doc_id", "left_semi").dropDuplicates(["doc_id", "text"]).select(docs.columns)
+    return kept.unionByName(docs.where("doc_id is null"))

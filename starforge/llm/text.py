@@ -7,6 +7,7 @@ from collections.abc import Callable, Iterator
 import pyarrow as pa
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 #: A word is a run of characters other than the space and the ASCII control characters 9 to 13.
 WORD = r"[^\x20\x09-\x0D]+"
@@ -26,13 +27,14 @@ def row_key(doc_id: Column, text: Column) -> Column:
     return F.struct(doc_id.alias("id"), F.xxhash64(text).alias("hash"), text.isNull().alias("missing"))
 
 
-def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[str], tuple]]) -> DataFrame:
-    """Apply a function of one text to every row of ``docs`` (a carried column, then the text).
+def map_texts(docs: DataFrame, results: str, make: Callable[[], Callable[[str], tuple]]) -> DataFrame:
+    """Apply a function of one text to every row of ``docs`` (a carried column of any type, then the text).
 
     ``make`` runs once per task and returns the function; it gives the values of
-    the columns after the first one of ``schema``. Null texts are passed as ``""``.
+    the columns ``results``, which follow the carried one. Null texts are passed as ``""``.
     """
-    fields = schema.split(",")[1:]
+    fields = [f.split() for f in results.split(",")]
+    carried = docs.columns[0]
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         score = make()
@@ -40,10 +42,10 @@ def map_texts(docs: DataFrame, schema: str, make: Callable[[], Callable[[str], t
             texts = batch.column(1)
             rows = [score(texts[i].as_py() or "") for i in range(batch.num_rows)]
             columns = list(zip(*rows)) if rows else [()] * len(fields)
-            arrays = [pa.array(c, type=_ARROW[f.split()[1]]) for f, c in zip(fields, columns)]
-            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [f.split()[0] for f in schema.split(",")])
+            arrays = [pa.array(c, type=_ARROW[kind]) for (_, kind), c in zip(fields, columns)]
+            yield pa.RecordBatch.from_arrays([batch.column(0), *arrays], [carried, *[name for name, _ in fields]])
 
-    return docs.mapInArrow(run, schema)
+    return docs.mapInArrow(run, StructType([docs.schema[0], *StructType.fromDDL(results).fields]))
 
 
 _ARROW = {"long": pa.int64(), "double": pa.float64(), "string": pa.string(), "boolean": pa.bool_(), "int": pa.int32()}

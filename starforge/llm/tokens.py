@@ -8,11 +8,15 @@ from collections.abc import Callable
 
 import regex
 from pyspark.sql import DataFrame
+from tokenizers.pre_tokenizers import ByteLevel
 
 from starforge.llm.text import map_texts
 
 #: How byte-level vocabularies split text before merging: English endings, then letters, digits, signs and white space.
 PIECES = r"'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"
+#: Characters outside blocks whose letters and digits have long been fixed. What newer Unicode versions add elsewhere is
+#: a letter to one library and a sign to another, so texts with such characters are split by the vocabulary's own library.
+UNSETTLED = r"[^\x00-\u052F\u1E00-\u206F\u3040-\u9FFF]"
 #: Piece lengths a task remembers; the memory is emptied when full.
 REMEMBERED_PIECES = 400_000
 
@@ -84,12 +88,18 @@ class _Lengths(dict):
 
 def token_counter(table: MergeTable) -> Callable[[str], int]:
     """A function that counts a text's tokens; every added token inside a text counts as one."""
-    lengths, pieces = _Lengths(table), regex.compile(PIECES)
+    lengths, pattern, unsettled = _Lengths(table), regex.compile(PIECES), regex.compile(UNSETTLED)
+    splitter = ByteLevel(add_prefix_space=False, use_regex=True)
     added = regex.compile("|".join(map(regex.escape, sorted(table.added, key=len, reverse=True)))) if table.added else None
 
+    def pieces(text: str) -> list[str]:
+        if unsettled.search(text):
+            return [text[start:end] for _, (start, end) in splitter.pre_tokenize_str(text)]
+        return pattern.findall(text)
+
     def count(text: str) -> int:
         parts = added.split(text) if added else [text]
-        return len(parts) - 1 + sum(sum(map(lengths.__getitem__, pieces.findall(part))) for part in parts)
+        return len(parts) - 1 + sum(sum(map(lengths.__getitem__, pieces(part))) for part in parts)
 
     return count
 
@@ -113,4 +123,4 @@ def token_counts(docs: DataFrame, tokenizer_file: str, limit: int = 1024) -> Dat
 
         return row
 
-    return map_texts(docs.select("doc_id", "text"), "doc_id long,n_bytes long,n_tokens long,over_limit boolean", make)
+    return map_texts(docs.select("doc_id", "text"), "n_bytes long,n_tokens long,over_limit boolean", make)

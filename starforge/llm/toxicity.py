@@ -124,14 +124,8 @@ def is_held_out():
     return F.crc32(F.col("doc_id").cast("string").cast("binary")) % 5 == 0
 
 
-def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
-    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on) for every row of ``docs``.
-
-    The model is fitted on at most ``per_class`` labelled texts of each class, which
-    pass through the driver; every whole text is then scored on its own. ``labels``
-    has doc_id and toxic (1, 0 or null). Null texts are scored as empty ones; held-out
-    rows are never learned from; repeated rows are scored each.
-    """
+def _scored(texts: DataFrame, docs: DataFrame, labels: DataFrame, per_class: int) -> DataFrame:
+    """The first column of ``texts`` with score and predicted for the text in its second, by a model learned from ``docs``."""
     model = fit((r["text"], int(r["toxic"])) for r in training_rows(docs, labels, per_class).toLocalIterator())
 
     def make() -> Callable[[str], tuple]:
@@ -143,11 +137,25 @@ def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) ->
 
         return row
 
-    scored = map_texts(docs.select("doc_id", "text"), "doc_id long,score double,predicted int", make)
+    return map_texts(texts, "score double,predicted int", make)
+
+
+def score_toxicity(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
+    """doc_id, held_out, score (0 to 1) and predicted (1 from 0.5 on) for every row of ``docs``.
+
+    The model is fitted on at most ``per_class`` labelled texts of each class, which
+    pass through the driver; every whole text is then scored on its own. ``labels``
+    has doc_id and toxic (1, 0 or null). Null texts are scored as empty ones; held-out
+    rows are never learned from; repeated rows are scored each.
+    """
+    scored = _scored(docs.select("doc_id", "text"), docs, labels, per_class)
     return scored.select("doc_id", is_held_out().alias("held_out"), "score", "predicted")
 
 
 def drop_toxic(docs: DataFrame, labels: DataFrame, per_class: int = 3000) -> DataFrame:
-    """The rows of ``docs`` that are not predicted toxic, with all their columns."""
-    rejected = score_toxicity(docs, labels, per_class).where("predicted = 1").select("doc_id").distinct()
-    return docs.join(rejected, "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` that are not predicted toxic, with all their columns.
+
+    Every row is judged by its own text, also where ids are null or repeated.
+    """
+    rows = docs.select(F.struct(*docs.columns).alias("doc"), "text")
+    return _scored(rows, docs, labels, per_class).where("predicted = 0").select("doc.*")

@@ -217,11 +217,13 @@ class TestTokens:
         count = tokens.token_counter(tokens.MergeTable(open(TOKENIZER, encoding="utf-8").read()))
 
         @settings(max_examples=400, deadline=None)
-        @given(st.text(alphabet=st.characters(max_codepoint=0x2FFF, exclude_categories=["Cs", "Cn"]), max_size=40))
+        @given(st.text(alphabet=st.characters(exclude_categories=["Cs"]), max_size=40))
         def check(text):
             assert count(text) == len(library.encode(text, add_special_tokens=False).ids)
 
         check()
+        for newer in "a\u088fb", "x \ua7ce1", "\u0558\U0001e6c0 ":
+            assert count(newer) == len(library.encode(newer, add_special_tokens=False).ids)
 
 
 def test_license_phrases_match_a_word_by_word_search(spark):
@@ -259,6 +261,19 @@ def test_toxicity_is_learned_from_labels_and_holds_on_unseen_texts(spark):
     assert len(none) == 402
 
 
+def test_filters_keep_clean_rows_without_an_id_and_drop_repeated_rows(spark):
+    rng = random.Random(8)
+    clean = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(4)]
+    rows = [(1, clean[0], "a"), (1, clean[0], "a"), (2, clean[0], "b"), (3, clean[1], "a"), (None, clean[2], None), (None, clean[3], "a")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string")
+    once = sorted([rows[0], *rows[3:]], key=str)
+    assert sorted(map(tuple, simhash.drop_near_duplicates(docs).collect()), key=str) == once
+    labels = spark.createDataFrame([(3, 0)], "doc_id long, toxic int")
+    assert sorted(map(tuple, toxicity.drop_toxic(docs, labels).collect()), key=str) == sorted(rows, key=str)
+    mixed = mixing.mixed_documents(spark.createDataFrame(once, docs.schema), share=2.0).collect()
+    assert sorted((r["text"], r["taken"]) for r in mixed) == sorted((t, 120) for t in clean)
+
+
 def test_every_operator_takes_an_empty_table(spark):
     docs = table(spark, ["a"]).limit(0)
     labels = spark.createDataFrame([(1, 1)], "doc_id long, toxic int")
