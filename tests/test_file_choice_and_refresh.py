@@ -39,6 +39,11 @@ def test_newest_file_is_read_by_its_exact_name_however_the_folder_is_spelled(spa
         loaded = latest_file_load(spark, spelled, "choice", prefix="order_")
         assert _counts(loaded)["order_fact_table"] == 2
         assert loaded.first()["source_path"].endswith("/t[1].csv")
+    for at, hidden in enumerate(("_t.csv", ".t[1].csv")):
+        _write(folder, hidden, 3 + at, 1_700_000_200 + at)
+        loaded = latest_file_load(spark, folder, "choice", prefix="order_")
+        assert _counts(loaded)["order_fact_table"] == 3 + at
+        assert loaded.first()["source_path"].endswith("/" + hidden)
     with pytest.raises(ValueError, match="letters, digits"):
         latest_file_load(spark, folder, "choice", prefix="my-")
 
