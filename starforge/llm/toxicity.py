@@ -1,4 +1,4 @@
-"""Score texts for toxicity by how well two compression dictionaries fit them."""
+"""Score texts for toxicity by how well compression dictionaries of ordinary and of toxic texts fit them."""
 
 from __future__ import annotations
 
@@ -18,10 +18,10 @@ from starforge.llm.text import map_texts
 WINDOW_WORDS = 8
 #: A window counts at each of these savings, in bytes that the toxic dictionary needs less.
 SAVINGS = range(1, 8)
-ORDINARY_BYTES, TOXIC_BYTES, LEVEL = 8192, 1024, 4
-#: Passages of toxic texts that train their dictionary: words in at least this share of toxic training texts,
-#: and this many times as common there as in ordinary ones.
-LEAST_SHARE, LEAST_RATIO = 0.08, 20.0
+ORDINARY_BYTES, LEVEL = 8192, 4
+#: Bytes of the most telling toxic words in each toxic dictionary; None: all words. What a few clear words say is thus
+#: told apart from what many faint ones say, and the calibration decides how much each counts.
+TOXIC_BYTES = (64, 256, 1024, None)
 
 
 def windows(text: str) -> list[bytes]:
@@ -38,21 +38,31 @@ def train_dictionary(samples: Sequence[bytes], size: int) -> bytes:
         return b"".join(samples)[-size:]
 
 
-def telling_passages(toxic: Sequence[str], ordinary: Sequence[str]) -> list[bytes]:
-    """What toxic training texts have and ordinary ones lack, a sample per text; whole texts if nothing stands out."""
+def telling_words(toxic: Sequence[str], ordinary: Sequence[str]) -> bytes:
+    """All words that toxic texts have at least as often as ordinary ones, the most telling last.
+
+    How telling a word is, is the log-likelihood ratio of its having one share in toxic
+    texts and another in ordinary ones, against one share in both. A rare word thus
+    counts less than a common one, but none is left out.
+    """
     in_toxic, in_ordinary = (Counter(w for t in texts for w in set(t.lower().split())) for texts in (toxic, ordinary))
-    ratio = lambda w: (in_toxic[w] + 0.5) / (len(toxic) + 1) * (len(ordinary) + 1) / (in_ordinary[w] + 0.5)
-    telling = {w for w, n in in_toxic.items() if n >= max(2, LEAST_SHARE * len(toxic)) and ratio(w) >= LEAST_RATIO}
-    passages = [" ".join(w for w in t.lower().split() if w in telling) for t in toxic]
-    return [f" {p} ".encode() for p in passages if p] or [t.lower().encode() for t in toxic]
+    toxic_part = len(toxic) / max(1, len(toxic) + len(ordinary))
+
+    def evidence(word: str) -> float:
+        n, other = in_toxic[word], in_ordinary[word]
+        rest = other * math.log(other / (n + other) / (1 - toxic_part)) if other else 0.0
+        return n * math.log(n / (n + other) / toxic_part) + rest
+
+    words = [w for w, n in in_toxic.items() if n * len(ordinary) >= in_ordinary[w] * len(toxic)]
+    return " ".join(["", *sorted(words, key=lambda w: (evidence(w), w)), ""]).encode("utf-8", "replace")
 
 
 @dataclass
 class ToxicityModel:
-    """Two dictionaries and the weights that turn window savings into a score from 0 to 1.
+    """Dictionaries and the weights that turn window savings into a score from 0 to 1.
 
-    The toxic dictionary holds the ordinary one as well, so that they differ only in
-    what toxic texts add.
+    ``toxic`` are the words of toxic texts, the most telling last. Each toxic dictionary
+    is the ordinary one and an end of them, so that they differ only in what toxic texts add.
     """
 
     ordinary: bytes
@@ -60,19 +70,20 @@ class ToxicityModel:
     weights: np.ndarray
 
     def measure(self) -> Callable[[str], np.ndarray]:
-        """A function giving a text's features: how many of its windows save so many bytes, and their share."""
+        """A function giving a text's features: per toxic dictionary, how many windows save so many bytes, and their share."""
         plain = {"write_content_size": False, "write_checksum": False, "write_dict_id": False}
-        sizes = []
-        for content in (self.ordinary, self.ordinary + self.toxic):
+        compressors = []
+        for content in (self.ordinary, *(self.ordinary + self.toxic[-(n or len(self.toxic)) :] for n in TOXIC_BYTES)):
             words = zstandard.ZstdCompressionDict(content)
             words.precompute_compress(level=LEVEL)
-            sizes.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, **plain).compress)
-        without, with_toxic = sizes
+            compressors.append(zstandard.ZstdCompressor(level=LEVEL, dict_data=words, **plain).compress)
+        least = np.array(SAVINGS)[:, None, None]
 
         def features(text: str) -> np.ndarray:
-            saved = np.array([len(without(w)) - len(with_toxic(w)) for w in windows(text)])
-            counts = np.array([(saved >= s).sum() for s in SAVINGS], dtype=float)
-            return np.concatenate([[1.0], np.log1p(counts), np.sqrt(counts / len(saved))])
+            parts = windows(text)
+            lengths = np.array([[len(compress(w)) for w in parts] for compress in compressors])
+            counts = (lengths[0] - lengths[1:] >= least).sum(axis=2, dtype=float).ravel()
+            return np.concatenate([[1.0], np.log1p(counts), np.sqrt(counts / len(parts))])
 
         return features
 
@@ -103,8 +114,8 @@ def fit(labelled: Iterable[tuple[str, int]]) -> ToxicityModel:
     toxic, ordinary = ([t for t, y in learn if y == c] for c in (1, 0))
     model = ToxicityModel(
         train_dictionary([t.lower().encode() for t in ordinary] or [b" "], ORDINARY_BYTES) or b" ",
-        train_dictionary(telling_passages(toxic, ordinary), TOXIC_BYTES) if toxic else b"",
-        np.zeros(1 + 2 * len(SAVINGS)),
+        telling_words(toxic, ordinary) if toxic else b"",
+        np.zeros(1 + 2 * len(SAVINGS) * len(TOXIC_BYTES)),
     )
     if check:
         features = model.measure()

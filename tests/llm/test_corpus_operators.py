@@ -261,6 +261,20 @@ def test_toxicity_is_learned_from_labels_and_holds_on_unseen_texts(spark):
     assert len(none) == 402
 
 
+def test_toxic_words_that_are_each_rare_are_learned():
+    # made-up texts; each of 60 made-up toxic words stands in about one toxic text of twenty
+    rng = random.Random(7)
+    word = lambda letters: "".join(rng.choices(letters, k=rng.randint(5, 9)))
+    words, vile = [word("abcdefghij") for _ in range(2000)], [word("klmnopqrst") for _ in range(60)]
+    rows = []
+    for i in range(1500):
+        text = rng.choices(words, k=60) + (rng.sample(vile, 3) if i % 3 == 0 else [])
+        rng.shuffle(text)
+        rows.append((" ".join(text), int(i % 3 == 0)))
+    score = toxicity.fit(rows[:1200]).scorer()
+    assert np.mean([(score(t) >= 0.5) == y for t, y in rows[1200:]]) >= 0.9
+
+
 def test_filters_keep_clean_rows_without_an_id_and_drop_repeated_rows(spark):
     rng = random.Random(8)
     clean = [" ".join("".join(rng.choices("abcdefgh", k=5)) for _ in range(60)) for _ in range(4)]
