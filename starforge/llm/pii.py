@@ -18,14 +18,13 @@ PATTERNS = {
 }
 #: Kind of the spans that the co-occurrence estimate adds.
 TERM = "term"
-#: Characters on either side of a protected value in which terms are considered.
-CONTEXT_CHARS = 60
 #: A term is a run of at least three letters. Its neighbours are no letters, digits or signs of an address.
-TERM_PATTERN = r"(?<![\p{L}\p{M}\p{N}@._%+-])\p{L}{3,}+(?![\p{L}\p{M}\p{N}@_%+-])"
+BEFORE_TERM, AFTER_TERM = r"(?<![\p{L}\p{M}\p{N}@._%+-])", r"(?![\p{L}\p{M}\p{N}@_%+-])"
+TERM_PATTERN = BEFORE_TERM + r"\p{L}{3,}+" + AFTER_TERM
 _SPAN = "struct<kind:string,start:int,end:int,value:string>"
 
 
-def matches_at(text: Column, pattern: str) -> Column:
+def matches_at(text: Column, pattern: Column | str) -> Column:
     """All matches of a pattern as an array of (start, end, value), in code points from 0.
 
     The text between the matches gives their positions.
@@ -81,37 +80,50 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*[spans_of(kind, pattern) for kind, pattern in PATTERNS.items()]).cast(f"array<{_SPAN}>")
 
 
-def context_terms(found: DataFrame) -> DataFrame:
-    """Terms near protected values: row, entity, term, start, end. Terms inside a span are left out."""
-    near = found.select("row", "spans", F.inline("contexts"))
-    terms = near.select("row", "spans", "entity", "offset", F.explode(matches_at(F.col("around"), TERM_PATTERN)).alias("t"))
-    start, end = F.col("offset") + F.col("t.start"), F.col("offset") + F.col("t.end")
-    inside = F.exists("spans", lambda s: (s["start"] < end) & (s["end"] > start))
-    return terms.where(~inside).select("row", "entity", F.lower("t.value").alias("term"), start.alias("start"), end.alias("end"))
+def terms_of(text: Column) -> Column:
+    """The distinct terms of a whole text, as written."""
+    return F.array_distinct(F.regexp_extract_all(text, F.lit(TERM_PATTERN), F.lit(0)))
 
 
-def revealing_terms(terms: DataFrame, found: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
-    """Pairs (entity, term) in which the term gives away at least ``disclosure`` of the entity's information.
+def lower_terms(text: Column) -> Column:
+    return F.array_distinct(F.transform(terms_of(text), F.lower))
 
-    The information of an entity is -log2 of its share of all protected values. What
-    a term reveals is the pointwise mutual information of the two, with the term's
-    frequency counted over all texts. Pairs seen in fewer than ``support`` documents
-    are no evidence.
+
+def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, support: int) -> DataFrame:
+    """Per row of ``found`` the terms that give away at least ``disclosure`` of the information of a protected value in it.
+
+    The information of a protected value (an entity) is -log2 of the share of documents
+    that hold it. What a term reveals is the pointwise mutual information of the two,
+    counted over whole documents. Pairs seen in fewer than ``support`` documents are no
+    evidence, so entities in fewer are left out before terms are paired with them.
     """
-    together = terms.groupBy("entity", "term").agg(F.count_distinct("row").alias("rows_together"), F.count_distinct("row", "start").alias("together"))
+    held = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))).alias("entity"))
+    entities = held.groupBy("entity").agg(F.count_distinct("row").alias("rows"), F.count("*").alias("times")).where(F.col("rows") >= support)
+    asked = held.join(entities.select("entity"), "entity").groupBy("row").agg(F.collect_set("entity").alias("entities"))
+    terms = found.join(asked, "row").select("row", "entities", F.explode(lower_terms(F.col("text"))).alias("term"))
+    pairs = materialize(terms.select("row", "term", F.explode("entities").alias("entity")), "entity-terms")
+
+    together = pairs.groupBy("entity", "term").agg(F.count_distinct("row").alias("rows_together"), F.count("*").alias("together"))
     together = together.where(F.col("rows_together") >= support)
-    words = docs.select(F.explode(F.split(F.lower("text"), r"[^\p{L}]+")).alias("term")).groupBy("term").agg(F.count("*").alias("in_corpus"))
-    entities = found.select(F.explode("contexts.entity").alias("entity")).groupBy("entity").agg(F.count("*").alias("times"))
-    of_all = entities.agg(F.sum("times").alias("all_times"))
-    share = F.col("times") / F.col("all_times")
-    return (
+    words = docs.select(F.explode(lower_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("in_corpus"))
+    share = F.col("times") / F.col("documents")
+    telling = (
         together.join(words, "term")
         .join(entities, "entity")
-        .join(F.broadcast(of_all))  # one row
-        .withColumn("revealed", F.log2(F.least(F.lit(1.0), F.col("together") / F.col("in_corpus")) / share))
+        .join(F.broadcast(docs.agg(F.count("*").alias("documents"))))  # one row
+        .withColumn("revealed", F.log2(F.col("together") / F.col("in_corpus") / share))
         .where((share < 1) & (F.col("revealed") >= -F.log2(share) * disclosure))
         .select("entity", "term")
     )
+    return pairs.join(telling, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("telling"))
+
+
+def term_spans(text: Column, spans: Column, telling: Column) -> Column:
+    """Every occurrence of the ``telling`` terms in a text as spans, without those inside ``spans``."""
+    written = F.filter(terms_of(text), lambda w: F.array_contains(telling, F.lower(w)))
+    pattern = F.concat(F.lit(BEFORE_TERM + "(?:"), F.array_join(written, "|"), F.lit(")" + AFTER_TERM))
+    outside = F.filter(matches_at(text, pattern), lambda t: ~F.exists(spans, lambda s: (s["start"] < t["end"]) & (s["end"] > t["start"])))
+    return F.transform(outside, lambda t: F.struct(F.lit(TERM).alias("kind"), t["start"], t["end"], F.lower(t["value"]).alias("value")))
 
 
 def personal_spans(docs: DataFrame, disclosure: float = 0.9, support: int = 3) -> DataFrame:
@@ -121,25 +133,15 @@ def personal_spans(docs: DataFrame, disclosure: float = 0.9, support: int = 3) -
     :func:`starforge.llm.text.row_key`; exact repeats of a row each get a result.
     """
     spans = pattern_spans(F.coalesce("text", F.lit("")))
-    before = lambda s: F.greatest(s["start"] - CONTEXT_CHARS, F.lit(0))
     based = docs.select("doc_id", "text", row_key(F.col("doc_id"), F.col("text")).alias("row"), spans.alias("spans"))
-    around = F.transform(
-        "spans",
-        lambda s: F.struct(
-            F.xxhash64(s["kind"], s["value"]).alias("entity"),
-            before(s).alias("offset"),
-            F.substring(F.col("text"), before(s) + 1, s["end"] - before(s) + CONTEXT_CHARS).alias("around"),
-        ),
-    )
-    found = materialize(based.select("doc_id", "row", "spans", around.alias("contexts")), "pattern-spans")
+    kept = F.when(F.size("spans") > 0, F.col("text")).alias("text")
+    found = materialize(based.select("doc_id", "row", "spans", kept), "pattern-spans")
     some = found.where(F.size("spans") > 0)
-    terms = context_terms(some)
-    telling = revealing_terms(terms, some, docs, disclosure, support)
-    added = terms.join(telling, ["entity", "term"]).groupBy("row").agg(
-        F.sort_array(F.collect_set(F.struct(F.lit(TERM).alias("kind"), "start", "end", F.col("term").alias("value")))).alias("terms")
-    )
+    telling = revealing_terms(some, docs, disclosure, support)
+    terms = term_spans(F.col("text"), F.col("spans"), F.col("telling")).cast(f"array<{_SPAN}>")
+    added = some.join(telling, "row").select("row", terms.alias("terms")).dropDuplicates(["row"])
     none = F.expr(f"cast(array() as array<{_SPAN}>)")
-    return found.join(added, "row", "left").select("row", "doc_id", "spans", F.coalesce(F.col("terms").cast(f"array<{_SPAN}>"), none).alias("terms"))
+    return found.join(added, "row", "left").select("row", "doc_id", "spans", F.coalesce("terms", none).alias("terms"))
 
 
 def span_list(spans: Column) -> Column:

@@ -196,6 +196,16 @@ def test_words_that_give_a_person_away_are_removed_and_common_ones_stay(spark):
     assert pii.remove_personal_data(docs).columns == docs.columns
 
 
+def test_words_that_give_a_person_away_are_removed_in_the_whole_text(spark):
+    # made-up people: the name stands far from the address, and more than once
+    far = " the office is open on any day" * 10
+    texts = [f"Zorblax wrote.{far} ann@example.com{far} ask zorblax, not zorblaxes{i}" for i in range(3)]
+    docs = table(spark, texts + [f"{far} bob{i}@example.com wrote, not ask" for i in range(5)])
+    cleaned = {r["doc_id"]: r["text"] for r in pii.remove_personal_data(docs).collect()}
+    assert cleaned[0] == f"[term] wrote.{far} [email]{far} ask [term], not zorblaxes0"
+    assert cleaned[3] == f"{far} [email] wrote, not ask"
+
+
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
