@@ -9,14 +9,17 @@ from pyspark.sql import DataFrame, SparkSession
 from starforge.llm import (
     decontamination,
     licenses,
+    manifest,
     mixing,
     pii,
     simhash,
+    spelling,
     substring_dedup,
     suffix_dedup,
     tokens,
     topk,
     toxicity,
+    vector_dedup,
 )
 from starforge.sources.tables import read_table
 
@@ -70,3 +73,18 @@ def token_counts(spark: SparkSession, tables_dir: str) -> DataFrame:
 def license_mentions(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Licence phrases and notices in every document."""
     return licenses.scan_licenses(read_table(spark, tables_dir, "documents"))
+
+
+def spelling_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The commoner spelling one letter away, and where such steps end, for every repeated word."""
+    return spelling.misspelled_words(read_table(spark, tables_dir, "documents"))
+
+
+def dataset_manifest(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Digest, roots and proof of every document, and whether it still is what the root was made from."""
+    return manifest.tamper_check(read_table(spark, tables_dir, "documents"))
+
+
+def near_duplicate_vectors(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Near-duplicate links and groups of all vectors of one label."""
+    return vector_dedup.near_duplicate_vectors(read_table(spark, tables_dir, "embeddings"))
