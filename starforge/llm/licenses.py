@@ -17,11 +17,15 @@ PHRASES = {
 }
 #: Opening words of common licence notices. Most of their word pairs must be found near one diagonal.
 NOTICES = {
-    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
+    "licensed under the apache license version 2 0 the license you may not use this file except in compliance": "apache",
+    "you may not use this file except in compliance with the license": "apache",
     "redistribution and use in source and binary forms with or without modification are permitted": "bsd",
+    "this is free and unencumbered software released into the public domain": "unlicense",
+    "this program is free software you can redistribute it and or modify it under the terms of": "gpl",
+    "permission to use copy modify and or distribute this software for any purpose with or without fee": "isc",
+    "permission is hereby granted free of charge to any person obtaining a copy of this software": "mit",
     "this source code form is subject to the terms of the mozilla public license": "mpl",
     "this work is licensed under a creative commons attribution 4 0 international license": "cc-by",
-    "you may not use this file except in compliance with the license": "apache",
 }
 #: Everything but ASCII letters (in lower case), digits and characters outside ASCII separates words.
 SEPARATORS = r"[\x00-\x2F\x3A-\x60\x7B-\x7F]+"
@@ -33,50 +37,53 @@ def license_words(text: Column) -> Column:
     return F.array_remove(F.split(F.lower(F.coalesce(text, F.lit(""))), SEPARATORS), "")
 
 
-def template_grams(spark: SparkSession) -> DataFrame:
+def word_pairs(words: Column) -> Column:
+    """Hashes of all rolling word pairs."""
+    return F.zip_with(words, F.slice(words, F.lit(GRAM), F.size(words)), lambda a, b: F.when(b.isNotNull(), F.xxhash64(a, b)))
+
+
+def template_grams(templates: DataFrame) -> DataFrame:
     """One row per template and word pair: template, at (its position), hash, label, grams (pairs in all), phrase."""
-    rows = []
-    for number, (words, label, phrase) in enumerate(
-        [(p.split(), x, True) for p, x in PHRASES.items()] + [(n.split(), x, False) for n, x in NOTICES.items()]
-    ):
-        for at in range(len(words) - GRAM + 1):
-            values = {"template": number, "at": at, "label": label, "grams": len(words) - GRAM + 1, "phrase": phrase}
-            gram = F.xxhash64(*[F.lit(w) for w in words[at : at + GRAM]])
-            rows.append(F.struct(*[F.lit(v).alias(n) for n, v in values.items()], gram.alias("hash")))
-    return spark.range(1).select(F.inline(F.array(*rows)))
-
-
-def scan_licenses(docs: DataFrame, least_share: float = 0.8, drift: int = 2) -> DataFrame:
+    texts = templates.select(F.xxhash64("text", "label", "phrase").alias("template"), "label", "phrase", license_words(F.col("text")).alias("words"))
+    pairs = texts.distinct().select("template", "label", "phrase", (F.size("words") - GRAM + 1).alias("grams"), F.posexplode(word_pairs(F.col("words"))).alias("at", "hash"))
+    return pairs.where("hash is not null")
+
+
+def common_templates(spark: SparkSession) -> DataFrame:
+    """The phrases and notices above as a table (text, label, phrase)."""
+    rows = [(text, label, True) for text, label in PHRASES.items()] + [(text, label, False) for text, label in NOTICES.items()]
+    named = [F.struct(F.lit(t).alias("text"), F.lit(x).alias("label"), F.lit(p).alias("phrase")) for t, x, p in rows]
+    return spark.range(1).select(F.inline(F.array(*named)))
+
+
+def scan_licenses(docs: DataFrame, notices: DataFrame | None = None, least_share: float = 0.8, drift: int = 2) -> DataFrame:
     """Licence phrases and notices of every document.
 
-    All rolling word pairs are joined by hash to their positions in the templates. A hit votes for its diagonal: document position minus template
-    position. A phrase stands where one diagonal has all its pairs. For notices,
-    diagonals at most ``drift`` apart are merged, so that a few words may be missing
-    or added, and at least ``least_share`` of the pairs must be found.
+    All rolling word pairs are joined by hash to their positions in the templates. A hit
+    votes for its diagonal: document position minus template position. A phrase stands
+    where one diagonal has all its pairs. For notices the pairs on a diagonal and on the
+    ``drift`` following ones count together, so that a few words may be missing or added.
+    They lie within the template's length and the drift, each at most ``drift`` words
+    from its place; at least ``least_share`` of the template's pairs must be there.
 
+    ``notices`` (text, label) adds templates of any length, such as whole licence texts.
     Returns doc_id, n_words, n_base (places of phrases), first_word, last_word (their
     first and last start, null if none), base_labels, labels (notices too) and score
     (largest share of a template that was found). Null and empty texts have no words
     and no labels; repeated rows are reported each.
     """
     texts = docs.select("doc_id", row_key(F.col("doc_id"), F.col("text")).alias("row"), license_words(F.col("text")).alias("words"))
-    following = F.slice("words", F.lit(2), F.size("words"))
-    places = texts.select("row", F.posexplode(F.zip_with("words", following, lambda a, b: F.xxhash64(a, b))).alias("position", "hash"))
-    grams = F.broadcast(template_grams(docs.sparkSession))
-    votes = places.join(grams, "hash")
-    diagonals = votes.groupBy("row", "template", "label", "grams", "phrase", (F.col("position") - F.col("at")).alias("diagonal")).agg(
-        F.expr("bit_or(shiftleft(1L, at))").alias("found")
-    )
-
-    along = W.partitionBy("row", "template").orderBy("diagonal")
-    apart = F.when(F.col("phrase") | (F.col("diagonal") - F.lag("diagonal").over(along) > drift), 1).otherwise(0)
-    merged = (
-        diagonals.withColumn("apart", apart)
-        .withColumn("band", F.sum("apart").over(along))
-        .groupBy("row", "template", "label", "grams", "phrase", "band")
-        .agg(F.bit_or("found").alias("found"), F.min("diagonal").alias("start"))
-        .withColumn("share", F.bit_count("found") / F.col("grams"))
-    )
+    places = texts.select("row", F.posexplode(word_pairs(F.col("words"))).alias("position", "hash"))
+    templates = common_templates(docs.sparkSession)
+    if notices is not None:
+        templates = templates.unionByName(notices.select("text", "label", F.lit(False).alias("phrase")))
+    votes = places.join(template_grams(templates), "hash")
+    template = ["row", "template", "label", "grams", "phrase"]
+    diagonals = votes.groupBy(*template, (F.col("position") - F.col("at")).alias("start")).agg(F.collect_set("at").alias("found"))
+    along = W.partitionBy("row", "template").orderBy("start").rangeBetween(0, drift)
+    together = F.array_distinct(F.flatten(F.collect_list("found").over(along)))
+    merged = diagonals.withColumn("found", F.when(F.col("phrase"), F.col("found")).otherwise(together))
+    merged = merged.withColumn("share", F.size("found") / F.col("grams"))
     is_base = F.col("phrase") & (F.col("share") == 1)
     is_hit = is_base | (~F.col("phrase") & (F.col("share") >= least_share))
     labelled = merged.groupBy("row").agg(
