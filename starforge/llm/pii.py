@@ -5,7 +5,7 @@ from __future__ import annotations
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.text import row_key
+from starforge.llm.text import in_chunks, let, row_key, running
 from starforge.session import materialize
 
 #: Patterns by kind. Each begins where a run of its characters begins (or the last match ended) and never gives
@@ -29,18 +29,20 @@ def matches_at(text: Column, pattern: Column | str) -> Column:
 
     The text between the matches gives their positions.
     """
-    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
-    gaps = F.slice(F.split(text, pattern, -1), F.lit(1), F.size(found))
     none = F.expr("cast(array() as array<struct<start:int,end:int,value:string>>)")
-    steps = F.zip_with(gaps, found, lambda gap, value: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
+    found = F.regexp_extract_all(text, F.lit(pattern), F.lit(0))
+    steps = F.zip_with(found, F.split(text, pattern, -1), lambda value, gap: F.struct(F.char_length(gap).alias("gap"), value.alias("value")))
+
+    def span(step: Column, before: Column) -> Column:
+        start = before + step["gap"]
+        return F.struct(start.alias("start"), (start + F.char_length(step["value"])).alias("end"), step["value"].alias("value"))
 
-    def step(so_far: Column, x: Column) -> Column:
-        start = so_far["at"] + x["gap"]
-        end = start + F.char_length(x["value"])
-        span = F.struct(start.alias("start"), end.alias("end"), x["value"].alias("value"))
-        return F.struct(end.alias("at"), F.array_append(so_far["spans"], span).alias("spans"))
+    def placed(steps: Column) -> Column:
+        lengths = F.transform(steps, lambda s: s["gap"] + F.char_length(s["value"]))
+        return F.zip_with(steps, running(lengths, lambda a, b: a + b), span)
 
-    walked = F.aggregate(steps, F.struct(F.lit(0).alias("at"), none.alias("spans")), step)["spans"]
+    # The text after the last match has no value.
+    walked = let(F.filter(steps, lambda s: s["value"].isNotNull()), placed)
     return F.when(F.regexp_like(text, F.lit(pattern)), walked).otherwise(none)
 
 
@@ -95,27 +97,32 @@ def revealing_terms(found: DataFrame, docs: DataFrame, disclosure: float, suppor
     The information of a protected value (an entity) is -log2 of the share of documents
     that hold it. What a term reveals is the pointwise mutual information of the two,
     counted over whole documents. Pairs seen in fewer than ``support`` documents are no
-    evidence, so entities in fewer are left out before terms are paired with them.
+    evidence. Entities that stand in the same documents count as one, and so do terms:
+    a list of thousands of addresses is thus not paired with each of its words.
     """
+    same_rows = [F.expr("bit_xor(distinct xxhash64(row))").alias("rows_hash"), F.expr("count(distinct xxhash64(row))").alias("rows"), F.count("*").alias("times")]
     held = found.select("row", F.explode(F.array_distinct(F.transform("spans", lambda s: F.xxhash64(s["kind"], s["value"])))).alias("entity"))
-    entities = held.groupBy("entity").agg(F.count_distinct("row").alias("rows"), F.count("*").alias("times")).where(F.col("rows") >= support)
-    asked = held.join(entities.select("entity"), "entity").groupBy("row").agg(F.collect_set("entity").alias("entities"))
-    terms = found.join(asked, "row").select("row", "entities", F.explode(lower_terms(F.col("text"))).alias("term"))
-    pairs = materialize(terms.select("row", "term", F.explode("entities").alias("entity")), "entity-terms")
-
-    together = pairs.groupBy("entity", "term").agg(F.count_distinct("row").alias("rows_together"), F.count("*").alias("together"))
-    together = together.where(F.col("rows_together") >= support)
-    words = docs.select(F.explode(lower_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("in_corpus"))
-    share = F.col("times") / F.col("documents")
+    entities = held.groupBy("entity").agg(*same_rows).where(F.col("rows") >= support)
+    asked = held.join(entities.select("entity", F.struct("rows_hash", "times").alias("entities")), "entity").select("row", "entities").distinct()
+    asked = materialize(asked, "entities-in-rows")
+    words = found.join(asked.select("row").distinct(), "row").select("row", F.explode(lower_terms(F.col("text"))).alias("term"))
+    words = materialize(words, "terms-in-rows")
+    terms = words.groupBy("term").agg(*same_rows).where(F.col("rows") >= support).select("term", F.struct("rows_hash", "times").alias("terms"))
+    terms = materialize(terms, "terms")
+    in_rows = words.join(terms, "term").groupBy("row", "term", "terms").agg(F.count("*").alias("copies")).groupBy("row", "terms").agg(F.max("copies").alias("copies"))
+
+    together = in_rows.join(asked, "row").groupBy("entities", "terms").agg(F.count("*").alias("rows_together"), F.sum("copies").alias("together"))
+    together = together.where(F.col("rows_together") >= support).join(terms, "terms")
+    corpus = docs.select(F.explode(lower_terms(F.col("text"))).alias("term")).groupBy("term").agg(F.count("*").alias("in_corpus"))
+    share = F.col("entities.times") / F.col("documents")
     telling = (
-        together.join(words, "term")
-        .join(entities, "entity")
+        together.join(corpus, "term")
         .join(F.broadcast(docs.agg(F.count("*").alias("documents"))))  # one row
         .withColumn("revealed", F.log2(F.col("together") / F.col("in_corpus") / share))
         .where((share < 1) & (F.col("revealed") >= -F.log2(share) * disclosure))
-        .select("entity", "term")
+        .select("entities", "term")
     )
-    return pairs.join(telling, ["entity", "term"]).groupBy("row").agg(F.collect_set("term").alias("telling"))
+    return words.join(asked, "row").join(telling, ["entities", "term"]).groupBy("row").agg(F.collect_set("term").alias("telling"))
 
 
 def term_spans(text: Column, spans: Column, telling: Column) -> Column:
@@ -173,14 +180,18 @@ def remove_personal_data(docs: DataFrame) -> DataFrame:
     keyed = docs.select(F.struct(*columns).alias("doc"), row_key(F.col("doc_id"), F.col("text")).alias("row")).join(spans, "row", "left")
     text = F.col("doc.text")
 
-    def cut(done: Column, s: Column) -> Column:
-        fresh = s["start"] >= done["at"]
-        kept = F.substring(text, done["at"] + 1, s["start"] - done["at"])
-        written = F.when(fresh, F.concat(done["text"], kept, F.lit("["), s["kind"], F.lit("]"))).otherwise(done["text"])
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), written.alias("text"))
+    def written(chunk: Column) -> Column:
+        """The text from where the cuts before this chunk end, up to its last cut, with the cuts replaced."""
+        begin, last = F.get(chunk, F.lit(0))["after"], F.element_at(chunk, -1)["start"]
 
-    done = F.aggregate("cuts", F.struct(F.lit(0).alias("at"), F.lit("").alias("text")), cut)
-    cleaned = F.when(F.col("cuts").isNull(), text).otherwise(
-        F.concat(done["text"], F.substring(text, done["at"] + 1, F.char_length(text)))
-    )
+        def replaced(part: Column) -> Column:
+            kept = lambda s: F.concat(F.substring(part, s["after"] - begin + 1, s["start"] - s["after"]), F.lit("["), s["kind"], F.lit("]"))
+            return F.array_join(F.transform(chunk, lambda s: F.when(s["start"] >= s["after"], kept(s)).otherwise("")), "")
+
+        return let(F.substring(text, begin + 1, F.greatest(last - begin, F.lit(0))), replaced)
+
+    ends = F.transform("cuts", lambda s: s["end"])
+    placed = F.zip_with("cuts", running(ends, F.greatest), lambda s, after: F.struct(s["start"], s["kind"], after.alias("after")))
+    done = F.array_join(let(placed, lambda p: F.transform(in_chunks(p), written)), "")
+    cleaned = F.when(F.col("cuts").isNull(), text).otherwise(F.concat(done, F.substring(text, F.array_max(ends) + 1, F.char_length(text))))
     return keyed.select(*[cleaned.alias(c) if c == "text" else F.col("doc")[c].alias(c) for c in columns])

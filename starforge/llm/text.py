@@ -18,6 +18,33 @@ def word_count(text: Column) -> Column:
     return F.regexp_count(F.coalesce(text, F.lit("")), F.lit(WORD)).cast("long")
 
 
+def let(value: Column, body: Callable[[Column], Column]) -> Column:
+    """``body`` of a value that is calculated once, however often the body uses it."""
+    return F.get(F.transform(F.array(value), body), F.lit(0))
+
+
+def in_chunks(values: Column, size: int = 64) -> Column:
+    """An array cut into arrays of ``size`` values; an empty one gives one empty chunk."""
+    last = F.greatest(F.lit(0), F.floor((F.size(values) - 1) / size)).cast("int")
+    return F.transform(F.sequence(F.lit(0), last), lambda c: F.slice(values, c * size + 1, F.lit(size)))
+
+
+def running(values: Column, add: Callable[[Column, Column], Column]) -> Column:
+    """For each of some ints what ``add`` makes of 0 and all ints before it.
+
+    ``add`` must be associative. Totals are taken per chunk first: appending to an array
+    copies it, so that a single walk would take the square of its length.
+    """
+    none = F.expr("cast(array() as array<int>)")
+
+    def walk(ints: Column, start: Column) -> Column:
+        step = lambda s, x: F.struct(add(s["at"], x).cast("int").alias("at"), F.array_append(s["seen"], s["at"]).alias("seen"))
+        return F.aggregate(ints, F.struct(start.cast("int").alias("at"), none.alias("seen")), step)["seen"]
+
+    total = lambda chunk: F.aggregate(chunk, F.lit(0), lambda s, x: add(s, x).cast("int"))
+    return let(in_chunks(values), lambda chunks: F.flatten(F.zip_with(chunks, walk(F.transform(chunks, total), F.lit(0)), walk)))
+
+
 def row_key(doc_id: Column, text: Column) -> Column:
     """A key by which results find their row again.
 

@@ -120,7 +120,9 @@ def test_links_join_chains_and_many_alike_without_pairing_them(spark):
     links = simhash.close_links(prints)
     groups = simhash.connected_components(links).groupBy("component").count()
     assert sorted(r["count"] for r in groups.collect()) == [len(chain), len(star)]
-    assert links.count() < 65 * (len(chain) + len(star))
+    near = [base & ~0xFFFF | rng.getrandbits(16) for _ in range(3000)] + [base & ~(0xFF << 40) | b << 40 for b in range(256)]
+    prints = spark.createDataFrame([((v ^ (1 << 63)) - (1 << 63),) for v in {*near}], "bits long")
+    assert simhash.close_links(prints).count() <= 28 * len(set(near))
 
 
 def test_benchmark_passages_are_found_with_replaced_words(spark, texts):
@@ -206,6 +208,23 @@ def test_words_that_give_a_person_away_are_removed_in_the_whole_text(spark):
     assert cleaned[3] == f"{far} [email] wrote, not ask"
 
 
+def test_texts_full_of_addresses_are_cleaned_whole(spark):
+    # made-up addresses, more than fit one chunk, some overlapping a number that looks like a card
+    parts = [f"é{i} a{i}@example.com" if i % 5 else f"4111111111111111@example{i}.com,+1 650 555 {i:04}" for i in range(700)]
+    docs = table(spark, ["; ".join(parts), "; ".join(parts[:65]), None])
+    rows = {r["doc_id"]: r for r in pii.personal_spans(docs).collect()}
+    cleaned = {r["doc_id"]: r["text"] for r in pii.remove_personal_data(docs).collect()}
+    for i, text in enumerate(["; ".join(parts), "; ".join(parts[:65])]):
+        spans = sorted((s["start"], s["end"], s["kind"]) for s in rows[i]["spans"])
+        assert all(text[s["start"] : s["end"]] == s["value"] for s in rows[i]["spans"]) and len(spans) > len(text) / 30
+        out, at = "", 0
+        for start, end, kind in spans:
+            if start >= at:
+                out += f"{text[at:start]}[{kind}]"
+            at = max(at, end)
+        assert cleaned[i] == out + text[at:]
+
+
 TOKENIZER = os.path.join(os.environ.get("TOKENIZER_DIR", ""), "byte_bpe_50k.json")
 
 
@@ -250,6 +269,33 @@ def test_license_phrases_match_a_word_by_word_search(spark):
     assert got[7]["labels"] == "mit" and got[8]["labels"] == ""
 
 
+def test_license_notices_match_a_search_of_every_stretch(spark):
+    rng = random.Random(8)
+    notice = "you may not use this file except in compliance with the license".split()
+    scattered = "you may x may not x not use x use this x this file x file except x except in x in compliance x compliance with x with the x the license"
+    texts = [None, "", scattered, " ".join(notice), "\n// ".join(notice).upper()]
+    for _ in range(60):
+        words = list(notice)
+        for _ in range(rng.randint(0, 4)):
+            at = rng.randrange(len(words))
+            words[at : at + rng.randint(0, 1)] = rng.choice([[], ["other"], [words[at - 1]]])
+        texts.append(" ".join(["before"] * rng.randint(0, 3) + words + ["after"]))
+    whole = " ".join(f"term{i}" for i in range(150))
+    extra = spark.createDataFrame([(whole, "own"), (None, "none")], "text string, label string")
+    got = {r["doc_id"]: r["labels"] for r in licenses.scan_licenses(table(spark, texts + [f"x {whole} y"]), extra).collect()}
+    pairs = list(zip(notice, notice[1:]))
+
+    def share(words):
+        """The most pairs that stand at most two words after where a start of the notice would put them."""
+        there = list(zip(words, words[1:]))
+        places = lambda start, i: there[max(0, start + i) : max(0, start + i + 3)]
+        return max((sum(p in places(s, i) for i, p in enumerate(pairs)) for s in range(-len(pairs), len(there))), default=0) / len(pairs)
+
+    for i, text in enumerate(texts):
+        assert ("apache" in got[i]) == (share((text or "").lower().replace("\n// ", " ").split()) >= 0.8), text
+    assert got[2] == "" and got[len(texts)] == "own"
+
+
 def test_toxicity_is_learned_from_labels_and_holds_on_unseen_texts(spark):
     # made-up texts; "vile" words mark the toxic ones
     rng = random.Random(6)
