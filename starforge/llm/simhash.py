@@ -2,10 +2,11 @@
 
 from __future__ import annotations
 
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
 from itertools import combinations
 
 import numpy as np
+import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
@@ -51,31 +52,72 @@ def fingerprints(docs: DataFrame, shingle: int) -> DataFrame:
     return map_texts(docs.select("doc_id", "text"), "bits long", make)
 
 
+#: The two byte positions that the lists of each number leave open.
+OPEN_BYTES = np.array(list(combinations(range(BYTES), DISTANCE)))
+#: Every change of one or two bits in two bytes.
+FLIPS = np.array([1 << a | 1 << b for a in range(8 * DISTANCE) for b in range(a + 1)])
+#: Members of posting lists that are connected at once.
+MEMBERS = 1 << 18
+
+
+def connect_lists(positions: np.ndarray, sizes: np.ndarray, bits: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """Links (a, b) inside posting lists: every member but one of each group of near fingerprints, with that one.
+
+    ``positions`` and ``sizes`` have a value per list, ``bits`` the members of all lists
+    one after another. Members differ in two bytes only, so a member's neighbours are
+    looked up by value, one lookup for every way to change two bits.
+    """
+    shift = 8 * np.repeat(OPEN_BYTES[positions], sizes, axis=0)
+    value = (bits >> shift[:, 0] & 0xFF) << 8 | bits >> shift[:, 1] & 0xFF
+    key = np.repeat(np.arange(len(sizes)), sizes) << 16 | value
+    order = np.argsort(key)
+    key, bits = key[order], bits[order]
+    ends = []
+    for flip in FLIPS:
+        there = np.minimum(np.searchsorted(key, key ^ flip), len(key) - 1)
+        near = np.flatnonzero((key[there] == key ^ flip) & (there > np.arange(len(key))))
+        ends.append((near, there[near]))
+    left, right = (np.concatenate(e) for e in zip(*ends))
+    first, before = np.arange(len(key)), None
+    while before is None or (first != before).any():
+        before = first.copy()
+        np.minimum.at(first, right, before[left])
+        np.minimum.at(first, left, before[right])
+    linked = np.flatnonzero(first < np.arange(len(key)))
+    return bits[linked], bits[first[linked]]
+
+
 def close_links(prints: DataFrame) -> DataFrame:
     """Links (a, b) that connect all distinct fingerprints (column ``bits``) within two bits of each other.
 
-    Fingerprints within two bits share at least six of eight bytes at their
-    positions. The inverted index is keyed by every choice of six positions with
-    their values, so exactly the pairs that reach this count meet in a list. Members
-    are not paired off: each names itself and all values one bit away in the two open
-    bytes. Members that name the same value are within two bits, and any two within
-    two bits name one together; all link to the smallest of them. So n members give
-    a multiple of n rows, however many are alike.
+    Fingerprints within two bits share at least six of eight bytes at their positions.
+    The inverted index is keyed by every choice of six positions with their values, so
+    exactly the pairs that reach this count meet in a list, which thus holds at most
+    65,536 members. Distances are verified there, and a list gives at most one link a
+    member, however many are alike.
     """
-    choices = []
-    for number, open_bytes in enumerate(combinations(range(BYTES), DISTANCE)):
-        flips = [_signed(1 << (8 * byte + bit)) for byte in open_bytes for bit in range(8)]
+    keys = []
+    for number, open_bytes in enumerate(OPEN_BYTES.tolist()):
         mask = ~sum(0xFF << (8 * byte) for byte in open_bytes) & (2**64 - 1)
-        choices.append((number, _signed(mask), [0, *flips]))
-    keys = [F.struct(F.lit(n).cast("byte").alias("positions"), F.col("bits").bitwiseAND(F.lit(m)).alias("shared")) for n, m, _ in choices]
+        keys.append(F.struct(F.lit(number).alias("positions"), F.col("bits").bitwiseAND(F.lit(_signed(mask))).alias("shared")))
     postings = prints.select("bits", F.inline(F.array(*keys)))
     lists = postings.groupBy("positions", "shared").agg(F.count("*").alias("members")).where("members > 1")
-    met = materialize(postings.join(lists.drop("members"), ["positions", "shared"]).select("bits", "positions"), "postings")
-    flips_of = F.array(*[F.array(*[F.lit(x).cast("long") for x in flips]) for _, _, flips in choices])
-    named = met.select("bits", F.explode(F.get(flips_of, F.col("positions").cast("int"))).alias("flip"))
-    named = named.select("bits", F.col("bits").bitwiseXOR(F.col("flip")).alias("value")).distinct()
-    smallest = named.groupBy("value").agg(F.min("bits").alias("least"), F.max("bits").alias("most")).where("least < most")
-    return named.join(smallest, "value").where("bits > least").select(F.col("bits").alias("a"), F.col("least").alias("b")).distinct()
+    met = postings.join(lists.drop("members"), ["positions", "shared"])
+    met = met.groupBy("positions", "shared").agg(F.collect_list("bits").alias("members")).select("positions", "members")
+
+    def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            positions, members = batch.column(0).to_numpy(), batch.column(1)
+            ends = np.cumsum(sizes := np.asarray(members.value_lengths()))
+            bits, start = members.flatten().to_numpy(), 0
+            while start < len(sizes):
+                done = ends[start] - sizes[start]
+                stop = max(start + 1, int(np.searchsorted(ends, done + MEMBERS, side="right")))
+                links = connect_lists(positions[start:stop], sizes[start:stop], bits[done : ends[stop - 1]])
+                yield pa.RecordBatch.from_arrays([pa.array(x) for x in links], ["a", "b"])
+                start = stop
+
+    return met.mapInArrow(connect, "a long,b long").distinct()
 
 
 def _signed(value: int) -> int:
