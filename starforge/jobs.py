@@ -18,7 +18,7 @@ from starforge.functions.codes import passenger_count_for_id
 from starforge.functions.timestamps import calendar_parts, parse_trip_time
 from starforge.operators.keys import dense_ids
 from starforge.operators.lookup import MAX_HOT_KEYS, ROW_SALT, with_row_salt
-from starforge.plans import landing, quality, reports, uploads
+from starforge.plans import fleet, landing, quality, reports, uploads
 from starforge.plans.star import (
     BUSIEST_HOUR_STAR_SQL,
     build_dimension,
@@ -419,6 +419,19 @@ def impossible_trip_times(spark: SparkSession, tables_dir: str) -> DataFrame:
     return landing.impossible_trip_times(salted_raw_trips(spark, tables_dir), landing_listing(spark, tables_dir))
 
 
+# ---------------------------------------------------------------- fleet
+
+
+def taxi_balance_by_cell_hour(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips ending and starting per map cell and hour of day."""
+    return fleet.balance_by_cell_hour(prepare_trips(raw_trips(spark, tables_dir)))
+
+
+def taxis_on_trip_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Peak and mean number of taxis on a trip at once, per date."""
+    return fleet.taxis_on_trip_by_day(prepare_trips(raw_trips(spark, tables_dir)))
+
+
 # ---------------------------------------------------------------- upload notifications
 
 
@@ -433,6 +446,17 @@ def newest_file_per_trigger(spark: SparkSession, tables_dir: str, folder: str =
     return uploads.newest_file_per_trigger(triggers, landing_listing(spark, tables_dir), folder)
 
 
+def fact_rows_per_trigger(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips published by each rebuild trigger, and the fact table's size afterwards."""
+    return uploads.fact_rows_per_trigger(newest_file_per_trigger(spark, tables_dir), raw_trips(spark, tables_dir))
+
+
+def dimension_growth_by_load(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per published load and dimension, its keys and those the load before lacked."""
+    with_file = prepare_trips(salted_raw_trips(spark, tables_dir), keep=["source_file"])
+    return uploads.dimension_growth_by_load(newest_file_per_trigger(spark, tables_dir), with_file, TAXI_MODEL)
+
+
 def landing_notification_reconciliation(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Listed objects without an upload notice, and notices about objects not listed."""
     deduped = uploads.dedup_events(upload_events(spark, tables_dir))

@@ -68,13 +68,15 @@ def latest_path(listing: DataFrame, folder: str) -> str:
     return latest_file(listing, folder).first()["path"]
 
 
-def attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES) -> DataFrame:
-    """Trip rows with ``_file_path`` and ``_file_time`` (the file's modificationTime), via a skew-aware lookup.
+def attach_file(
+    trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = BROADCAST_MAX_BYTES, value: str = "modificationTime"
+) -> DataFrame:
+    """Trip rows with ``_file_path`` and ``_file_time`` (the file's modificationTime, or ``value``), via a skew-aware lookup.
 
     The listing is broadcast when its exact row count allows; otherwise files
     holding many rows are resolved by broadcast and the rest shuffle-joined.
     """
-    files = files.select("path", "modificationTime")
+    files = files.select("path", value)
     size = files.agg(F.count(F.lit(1)).alias("rows"), F.ceil(F.avg(F.octet_length("path"))).alias("path_bytes")).first()
 
     def hot() -> DataFrame:
@@ -89,7 +91,7 @@ def attach_file(trips: DataFrame, files: DataFrame, broadcast_max_bytes: int = B
         files,
         ["source_file"],
         ["path"],
-        {"modificationTime": "_file_time", "path": "_file_path"},
+        {value: "_file_time", "path": "_file_path"},
         table_rows=size["rows"],
         hot=hot,
         broadcast_max_bytes=broadcast_max_bytes,

@@ -55,7 +55,7 @@ def latest_file_load(
     The newest file has the greatest modification time; ties go to the
     smallest path. A folder without any CSV file is an error.
     """
-    path = latest_path(list_files(spark, folder), full_path(spark, folder))
+    path = latest_path(list_files(spark, folder, "*.csv"), full_path(spark, folder))
     return load_file(spark, path, namespace, prefix, if_exists, model).withColumn("source_path", F.lit(path))
 
 

@@ -8,6 +8,8 @@ dashboard reports read.
 
 from __future__ import annotations
 
+from collections.abc import Sequence
+
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import (
@@ -62,11 +64,11 @@ TRIP_COLUMN_NAMES = tuple(name for name, _ in TRIP_COLUMNS)
 PART_NAMES = tuple(f"{p}_{s}" for p in ("pick", "drop") for s in ("hour", "day", "month", "year", "weekday"))
 
 
-def prepare_trips(raw: DataFrame) -> DataFrame:
+def prepare_trips(raw: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
     """The 19 trip columns with both times parsed to ``timestamp_ntz``.
 
-    Extra columns (such as the source file) are dropped, except a row salt
-    taken at the scan; a missing column is an analysis error.
+    Extra columns are dropped, except those of ``keep`` (such as the source file) and
+    a row salt taken at the scan; a missing column is an analysis error.
     """
     cols = []
     for name in TRIP_COLUMN_NAMES:
@@ -76,7 +78,7 @@ def prepare_trips(raw: DataFrame) -> DataFrame:
             cols.append(F.col(name))
     if ROW_SALT in raw.columns:
         cols.append(F.col(ROW_SALT))
-    return raw.select(*cols)
+    return raw.select(*cols, *keep)
 
 
 DATETIME_DIM = Dimension(
@@ -185,8 +187,8 @@ TAXI_MODEL = StarModel(
 )
 
 
-def trip_view(trips: DataFrame) -> DataFrame:
-    """The master-table rows of prepared trips, computed row by row without joins.
+def trip_view(trips: DataFrame, keep: Sequence[str] = ()) -> DataFrame:
+    """The master-table rows of prepared trips and the columns ``keep``, computed row by row without joins.
 
     The master table resolves every natural key through its dimension with plain
     equality, so a key with a NULL part yields NULL for all columns that
@@ -220,6 +222,7 @@ def trip_view(trips: DataFrame) -> DataFrame:
         pay.alias("payment_type"),
         F.when(pay.isNotNull(), payment_type_label(pay)).alias("payment_type_name"),
         *MONEY_COLUMNS,
+        *keep,
     )
 
 
@@ -423,7 +426,7 @@ def _distinct_count_sql(cols: str, source: str = _P) -> str:
 
 
 # Dimension name -> (natural-key columns as SELECT DISTINCT list, condition for a NULL id under plain equality).
-_STAR_KEYS = {
+STAR_KEYS = {
     "datetime_dim": ("tpep_pickup_datetime, tpep_dropoff_datetime", "tpep_pickup_datetime IS NULL OR tpep_dropoff_datetime IS NULL"),
     "passenger_count_dim": ("passenger_count", "passenger_count IS NULL"),
     "trip_distance_dim": ("trip_distance + 0.0", "trip_distance IS NULL"),
@@ -440,9 +443,9 @@ def star_counts_sql(parsed_sql: str = PARSED_TRIPS_SQL) -> str:
     dims = " UNION ALL ".join(
         f"SELECT '{name}' AS table_name, {_distinct_count_sql(keys, src)} AS row_count, "
         f"(SELECT COUNT(*) FROM {src} WHERE {null_cond}) AS null_id_rows"
-        for name, (keys, null_cond) in _STAR_KEYS.items()
+        for name, (keys, null_cond) in STAR_KEYS.items()
     )
-    any_null = " OR ".join(f"({c})" for _, c in _STAR_KEYS.values())
+    any_null = " OR ".join(f"({c})" for _, c in STAR_KEYS.values())
     return (
         f"{dims} UNION ALL SELECT 'fact_table', (SELECT COUNT(*) FROM {src}), "
         f"(SELECT COUNT(*) FROM {src} WHERE {any_null})"
@@ -454,7 +457,7 @@ STAR_SCHEMA_SQL = star_counts_sql()
 DIMENSION_ID_INTEGRITY_SQL = " UNION ALL ".join(
     f"SELECT '{name}' AS table_name, {_distinct_count_sql(keys)} AS rows, {_distinct_count_sql(keys)} AS distinct_ids, "
     f"{_distinct_count_sql(keys)} AS distinct_keys, CAST(0 AS BIGINT) AS unresolved_ids"
-    for name, (keys, _) in _STAR_KEYS.items()
+    for name, (keys, _) in STAR_KEYS.items()
 )
 
 STAR_ROUND_TRIP_CHECK_SQL = """
@@ -479,3 +482,18 @@ WITH hours AS (
 )
 SELECT * FROM hours QUALIFY ROW_NUMBER() OVER (PARTITION BY rate_code_name ORDER BY trips DESC, pick_hour) = 1
 """
+
+
+def accumulated_counts_sql(runs: str, parsed: str = PARSED_TRIPS_SQL) -> str:
+    """Rows per star table after each run; ``runs`` gives (run, path), the files each run adds."""
+    seen = " UNION ALL ".join(
+        f"SELECT '{name}' AS table_name, run, COUNT(*) AS n FROM (SELECT {keys}, MIN(run) AS run FROM t GROUP BY {keys}) k GROUP BY run"
+        for name, (keys, _) in STAR_KEYS.items()
+    )
+    return f"""
+WITH r AS ({runs}), t AS (SELECT * FROM ({parsed}) p JOIN r ON source_file = path),
+     s AS ({seen} UNION ALL SELECT 'fact_table', run, COUNT(*) FROM t GROUP BY run),
+     g AS (SELECT run, table_name, COALESCE(n, 0) AS n
+           FROM (SELECT DISTINCT run FROM r) a CROSS JOIN (SELECT DISTINCT table_name FROM s) b LEFT JOIN s USING (run, table_name))
+SELECT run, table_name, CAST(SUM(n) OVER (PARTITION BY table_name ORDER BY run) AS BIGINT) AS row_count, CAST(n AS BIGINT) AS added FROM g
+"""

@@ -9,10 +9,15 @@ twice. An event is one ``event_id``; its first delivery is the earliest
 from __future__ import annotations
 
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
 
 from starforge.operators.asof import asof_last
-from starforge.plans.landing import csv_candidates
+from starforge.plans.landing import attach_file, csv_candidates
+from starforge.plans.model import StarModel
+from starforge.plans.quality import natural_keys
+from starforge.plans.taxi import STAR_KEYS, PARSED_TRIPS_SQL
+from starforge.session import materialize
 
 EVENT_COLUMNS = ("event_id", "bucket", "name", "event_type", "generation", "size", "time_created", "delivered_at")
 FINALIZE = "OBJECT_FINALIZE"
@@ -137,6 +142,47 @@ def delivery_latency_percentiles(deduped: DataFrame, accuracy: int = 10_000) ->
     )
 
 
+def fact_rows_per_trigger(choices: DataFrame, trips: DataFrame) -> DataFrame:
+    """What each trigger published and how large the fact table was then.
+
+    ``choices`` comes from :func:`newest_file_per_trigger`. The chosen file only moves
+    forward, and a trigger that rebuilds nothing chose the file that is published, so the
+    fact table after any trigger holds the trips of its chosen file.
+    """
+    sizes = trips.groupBy(F.col("source_file").alias("chosen_path")).agg(F.count(F.lit(1)).alias("trips"))
+    rows = F.when(F.col("chosen_path").isNotNull(), F.coalesce("trips", F.lit(0)))
+    return choices.join(sizes, "chosen_path", "left").select(
+        "event_id",
+        "delivered_at",
+        F.col("chosen_path").alias("source_path"),
+        "rebuild",
+        F.when(F.col("rebuild"), rows).otherwise(F.lit(0)).cast("long").alias("published_trips"),
+        rows.cast("long").alias("fact_rows"),
+    )
+
+
+def dimension_growth_by_load(choices: DataFrame, trips: DataFrame, model: StarModel) -> DataFrame:
+    """Keys of every dimension per published load, and how many the load just before lacked.
+
+    ``trips`` are prepared trips with source_file and a row salt. All keys of a trip are
+    taken in one scan and counted once per load before the shuffle. A key's loads in
+    order show its runs: it is new wherever the load before is not the preceding one.
+    """
+    in_order = W.orderBy("delivered_at", "event_id")  # one row per published file
+    loads = choices.where("rebuild").withColumn("load", F.row_number().over(in_order)).withColumnRenamed("chosen_path", "path")
+    loads = materialize(loads, "loads")
+    placed = attach_file(trips, loads, value="load").where("_file_path is not null")
+    keys = placed.select(F.col("_file_time").alias("load"), F.explode(natural_keys(placed, model)).alias("key")).select("load", "key.*").distinct()
+    before = F.lag("load").over(W.partitionBy("table_name", "natural_key").orderBy("load"))
+    new = F.coalesce(before, F.lit(-1)) != F.col("load") - 1
+    counted = keys.withColumn("new", new).groupBy("load", "table_name").agg(F.count(F.lit(1)).alias("keys"), F.count_if("new").alias("new_keys"))
+    every = loads.withColumn("table_name", F.explode(F.array(*[F.lit(d.name) for d in model.dimensions])))
+    none = lambda c: F.coalesce(c, F.lit(0)).cast("long").alias(c)
+    return every.join(counted, ["load", "table_name"], "left").select(
+        "event_id", "delivered_at", F.col("path").alias("source_path"), "table_name", none("keys"), none("new_keys")
+    )
+
+
 # ---------------------------------------------------------------- reference SQL (DuckDB)
 
 UPLOAD_EVENT_DEDUP_SQL = """
@@ -181,3 +227,28 @@ WITH e AS (SELECT 'file:/data/' || bucket || '/' || name AS path, event_id, even
            FROM landing_files l FULL OUTER JOIN p ON l.path = p.path)
 SELECT * FROM j WHERE NOT listed OR finalize_events = 0
 """
+
+FACT_ROWS_PER_TRIGGER_SQL = f"""
+WITH n AS (SELECT source_file, COUNT(*) AS trips FROM trip_records GROUP BY source_file)
+SELECT event_id, delivered_at, chosen_path AS source_path, rebuild,
+       CAST(CASE WHEN rebuild THEN COALESCE(trips, 0) ELSE 0 END AS BIGINT) AS published_trips,
+       CAST(CASE WHEN chosen_path IS NOT NULL THEN COALESCE(trips, 0) END AS BIGINT) AS fact_rows
+FROM ({NEWEST_FILE_PER_TRIGGER_SQL}) c LEFT JOIN n ON source_file = chosen_path
+"""
+
+
+def _growth_sql(name: str, keys: str) -> str:
+    key = f"row({keys})"
+    return f"""
+SELECT l.event_id, l.delivered_at, l.chosen_path AS source_path, '{name}' AS table_name,
+       (SELECT COUNT(DISTINCT {key}) FROM p WHERE source_file = l.chosen_path) AS keys,
+       (SELECT COUNT(DISTINCT {key}) FROM p WHERE source_file = l.chosen_path AND CAST({key} AS VARCHAR) NOT IN
+           (SELECT CAST({key} AS VARCHAR) FROM p WHERE source_file = l.before)) AS new_keys
+FROM l"""
+
+
+DIMENSION_GROWTH_BY_LOAD_SQL = f"""
+WITH p AS MATERIALIZED ({PARSED_TRIPS_SQL}),
+     l AS MATERIALIZED (SELECT *, COALESCE(lag(chosen_path) OVER (ORDER BY delivered_at, event_id), '') AS before
+                        FROM ({NEWEST_FILE_PER_TRIGGER_SQL}) c WHERE rebuild)
+""" + " UNION ALL ".join(_growth_sql(name, keys) for name, (keys, _) in STAR_KEYS.items())

@@ -10,9 +10,16 @@ driver before any scan.
 
 from __future__ import annotations
 
+import re
+
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+#: An object as a file system describes it; folders have no length.
+_OBJECT = re.compile(
+    r"\w+\{path=(?P<path>.*?); isDirectory=(?:true|false); (?:length=(?P<length>\d+); )?.*?modification_time=(?P<time>\d+);", re.DOTALL
+)
+
 
 def full_path(spark: SparkSession, path: str) -> str:
     """``path`` as its file system writes it in listings, so that ``/in`` and ``file:///in/`` are one folder."""
@@ -21,17 +28,17 @@ def full_path(spark: SparkSession, path: str) -> str:
     return fs.makeQualified(hadoop_path).toString()
 
 
-def list_files(spark: SparkSession, folder: str) -> DataFrame:
-    """Files directly in ``folder``; modificationTime as wall-clock in the session time zone."""
+def list_files(spark: SparkSession, folder: str, names: str = "*") -> DataFrame:
+    """Files directly in ``folder`` whose name fits the pattern; modificationTime as wall-clock in the session time zone.
+
+    Names are filtered while listing, and the listing comes as one text, so that a folder
+    of very many objects costs one call.
+    """
     jvm = spark.sparkContext._jvm
-    conf = spark.sparkContext._jsc.hadoopConfiguration()
     path = jvm.org.apache.hadoop.fs.Path(folder)
-    fs = path.getFileSystem(conf)
-    entries = [
-        (s.getPath().toString(), int(s.getModificationTime()), int(s.getLen()))
-        for s in fs.listStatus(path)
-        if s.isFile()
-    ]
+    fs = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration())
+    listed = jvm.org.apache.commons.lang3.ArrayUtils.toString(fs.listStatus(path, jvm.org.apache.hadoop.fs.GlobFilter(names)))
+    entries = [(m["path"], int(m["time"]), int(m["length"])) for m in _OBJECT.finditer(listed) if m["length"]]
     listing = spark.createDataFrame(entries, "path string, mtime_ms long, length long")
     return listing.select(
         "path",

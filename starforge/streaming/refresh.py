@@ -71,8 +71,10 @@ def refresh_on_upload(
     log = dedup_events(run_to_parquet(stream, f"{state_dir}/triggers", f"{state_dir}/checkpoint"))
     latest_trigger = log.agg(F.max("delivered_at")).first()[0]
     if latest_trigger is not None:
-        listing = list_files(spark, folder).where(F.col("modificationTime") <= F.lit(latest_trigger))
-        _publish_newest(spark, listing, folder, namespace, state_dir, prefix, model)
+        listing = list_files(spark, folder, "*.csv").where(F.col("modificationTime") <= F.lit(latest_trigger))
+        # A file overwritten since the last notice has a notice of its own to come.
+        if not csv_candidates(listing, full_path(spark, folder)).isEmpty():
+            _publish_newest(spark, listing, folder, namespace, state_dir, prefix, model)
 
     last = _last_published(spark, state_dir)
     if last is None:
@@ -94,7 +96,7 @@ def refresh_on_folder_change(
     Returns one row per stored table: table_name, row_count, source_path and rebuilt
     (whether this call published). A folder without any CSV file is an error.
     """
-    rebuilt = _publish_newest(spark, list_files(spark, folder), folder, namespace, state_dir, prefix, model)
+    rebuilt = _publish_newest(spark, list_files(spark, folder, "*.csv"), folder, namespace, state_dir, prefix, model)
     source = _last_published(spark, state_dir)["path"]
     counts = _stored_counts(spark, (*model.table_names, MASTER_TABLE), namespace, prefix)
     return counts.withColumns({"source_path": F.lit(source), "rebuilt": F.lit(rebuilt)})
