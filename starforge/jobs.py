@@ -10,6 +10,7 @@ stream); the caller decides how to consume the result.
 from __future__ import annotations
 
 from collections.abc import Sequence
+from datetime import datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -18,7 +19,7 @@ from starforge.functions.codes import passenger_count_for_id
 from starforge.functions.timestamps import calendar_parts, parse_trip_time
 from starforge.operators.keys import dense_ids
 from starforge.operators.lookup import MAX_HOT_KEYS, ROW_SALT, with_row_salt
-from starforge.plans import fleet, landing, quality, reports, uploads
+from starforge.plans import fleet, landing, quality, reports, summaries, uploads
 from starforge.plans.star import (
     BUSIEST_HOUR_STAR_SQL,
     build_dimension,
@@ -34,6 +35,7 @@ from starforge.plans.taxi import (
     star_counts_sql,
     trip_view,
 )
+from starforge.session import materialize, scratch_path
 from starforge.sinks.tables import overwrite_split, publish_tables
 from starforge.sources.tables import read_table
 
@@ -432,6 +434,26 @@ def taxis_on_trip_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.taxis_on_trip_by_day(prepare_trips(raw_trips(spark, tables_dir)))
 
 
+def rolling_28_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips, distinct pickup points and median fare over the 28 days up to each date, from stored summaries per load."""
+    with_file = prepare_trips(raw_trips(spark, tables_dir), keep=["source_file"])
+    return summaries.rolling_summary(materialize(summaries.load_summaries(with_file), "load-summaries"))
+
+
+def trips_in_area_and_period(
+    spark: SparkSession,
+    tables_dir: str,
+    longitudes: tuple[float, float] = (-74.0, -73.9),
+    latitudes: tuple[float, float] = (40.7, 40.8),
+    begin: datetime = datetime(2024, 8, 1),
+    end: datetime = datetime(2024, 9, 1),
+) -> DataFrame:
+    """Trips that started in an area and period, found in a copy of all trips laid out by place and time."""
+    path = scratch_path(spark, "trips-by-place-and-time")
+    summaries.store_by_place_and_time(parse_trip_timestamps(spark, tables_dir), path)
+    return summaries.trips_in(spark.read.parquet(path), longitudes, latitudes, begin, end)
+
+
 # ---------------------------------------------------------------- upload notifications
 
 
