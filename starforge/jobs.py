@@ -19,7 +19,7 @@ from starforge.functions.codes import passenger_count_for_id
 from starforge.functions.timestamps import calendar_parts, parse_trip_time
 from starforge.operators.keys import dense_ids
 from starforge.operators.lookup import MAX_HOT_KEYS, ROW_SALT, with_row_salt
-from starforge.plans import fleet, landing, quality, reports, summaries, uploads
+from starforge.plans import fares, fleet, landing, quality, reports, summaries, uploads, zones
 from starforge.plans.star import (
     BUSIEST_HOUR_STAR_SQL,
     build_dimension,
@@ -434,6 +434,24 @@ def taxis_on_trip_by_day(spark: SparkSession, tables_dir: str) -> DataFrame:
     return fleet.taxis_on_trip_by_day(prepare_trips(raw_trips(spark, tables_dir)))
 
 
+def pickup_zones(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Busy map cells and the pickup zones that they form."""
+    return zones.pickup_zones(prepare_trips(raw_trips(spark, tables_dir)))
+
+
+def shareable_trips(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Trips per pickup hour that could have shared a taxi with another trip."""
+    return zones.shareable_trips(raw_trips(spark, tables_dir))
+
+
+def fare_estimate(spark: SparkSession, tables_dir: str, since: datetime = datetime(2024, 10, 1)) -> DataFrame:
+    """Estimated fares of all trips from a moment on, from a stored table of what earlier trips cost."""
+    all_trips = prepare_trips(raw_trips(spark, tables_dir))
+    learned = materialize(fares.learn_fares(all_trips, since), "learned-fares")
+    later = all_trips.where(F.col("tpep_pickup_datetime") >= F.lit(since.isoformat(" ")).cast("timestamp_ntz"))
+    return fares.estimate_fares(later.select("tpep_pickup_datetime", "trip_distance", "RatecodeID", "fare_amount"), learned)
+
+
 def rolling_28_day_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Trips, distinct pickup points and median fare over the 28 days up to each date, from stored summaries per load."""
     with_file = prepare_trips(raw_trips(spark, tables_dir), keep=["source_file"])
