@@ -166,8 +166,11 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
     ``units`` turns a text into an array of 64-bit values, one per unit. With
     ``earlier`` a passage counts if it also starts in a document with a smaller id,
     else if it starts at any other place. Each (start, starts) is a run of starts.
+    With ``earlier`` a run also has ``first`` and ``first_start``: the first document
+    that holds it, and where it starts there.
     """
     steps, spark = Steps(), docs.sparkSession
+    first = [F.min("doc_id").alias("first"), *([F.min_by("start", "doc_id").alias("first_start")] if earlier else [])]
     texts = docs.select("doc_id", "text").where("doc_id is not null and text is not null")
 
     def cut(batch: pa.RecordBatch, i: int) -> Iterator[list[np.ndarray]]:
@@ -178,7 +181,7 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
     blocks = steps.keep(_map(texts, "doc_id long,anchor long,content long,start int,starts int,at int", cut), "blocks")
     shared = blocks.groupBy("anchor").agg(F.count("*").alias("n"), (F.min("content") < F.max("content")).alias("differ")).where("n > 1")
     met = steps.keep(blocks.join(steps.keep(shared.drop("n"), "anchors"), "anchor"), "met")
-    known = met.groupBy("anchor", "content").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
+    known = met.groupBy("anchor", "content").agg(*first, F.count("*").alias("places"))
     settled = F.col("first") < F.col("doc_id") if earlier else F.col("places") > 1
     looked_up = steps.keep(met.join(steps.keep(known, "known"), ["anchor", "content"]).withColumn("settled", settled), "looked-up")
 
@@ -199,7 +202,7 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
 
     schema = "doc_id long,anchor long,core long,whole long,open int,start int,starts int"
     pieces = steps.keep(_map(texts.join(asked, "doc_id"), schema, cut_finer), "pieces")
-    wholes = pieces.groupBy("anchor", "core", "whole").agg(F.min("doc_id").alias("first"), F.count("*").alias("places"))
+    wholes = pieces.groupBy("anchor", "core", "whole").agg(*first, F.count("*").alias("places"))
     wholes = steps.keep(wholes, "wholes")
     differ = F.count("*") > 1
     differ = differ if earlier else differ & (F.min("places") == 1)  # else all are settled
@@ -220,12 +223,13 @@ def repeated_starts(docs: DataFrame, units: Callable[[str], np.ndarray], length:
         yield [np.full(len(piece), batch.column(0)[i].as_py()), anchor, is_open, start, rolling.of(start, start + length)]
 
     single = steps.keep(_map(texts.join(asked, "doc_id"), "doc_id long,anchor long,open int,start int,passage long", cut_passages), "passages")
-    elsewhere = single.groupBy("anchor", "passage").agg(F.min("doc_id").alias("least"), F.count("*").alias("places")).where("places > 1")
+    elsewhere = single.groupBy("anchor", "passage").agg(*first, F.count("*").alias("places")).where("places > 1")
     single = single.where("open = 1").join(steps.keep(elsewhere, "elsewhere"), ["anchor", "passage"])
-    single = single.where("least < doc_id") if earlier else single
+    single = single.where("first < doc_id") if earlier else single
     found = [looked_up.where("settled"), matched.where("settled and open = 1"), single.withColumn("starts", F.lit(1))]
-    runs = reduce(DataFrame.union, [f.select("doc_id", "start", "starts") for f in found])
-    return runs.groupBy("doc_id").agg(F.collect_list(F.struct("start", "starts")).alias("found"))
+    columns = ["start", "starts", *(["first", "first_start"] if earlier else [])]
+    runs = reduce(DataFrame.union, [f.select("doc_id", *columns) for f in found])
+    return runs.groupBy("doc_id").agg(F.collect_list(F.struct(*columns)).alias("found"))
 
 
 def covered(found: list[dict] | None, length: int, units: int) -> np.ndarray:
@@ -236,3 +240,8 @@ def covered(found: list[dict] | None, length: int, units: int) -> np.ndarray:
         np.add.at(steps, np.minimum(runs[:, 0], units), 1)
         np.add.at(steps, np.minimum(runs[:, 1], units), -1)
     return np.cumsum(steps[:-1]) > 0
+
+
+def stretches(chosen: np.ndarray) -> int:
+    """Number of maximal runs of chosen units."""
+    return int(np.count_nonzero(np.diff(chosen.astype(np.int8), prepend=0) == 1))

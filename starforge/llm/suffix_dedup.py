@@ -9,8 +9,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from starforge.llm.reference_blocks import covered, repeated_starts
-from starforge.llm.substring_dedup import factors
+from starforge.llm.reference_blocks import covered, repeated_starts, stretches
 
 #: Bytes whose hash anchors a block.
 ANCHOR_BYTES = 32
@@ -46,7 +45,7 @@ def cut_bytes(text: str, found: list[dict] | None, min_bytes: int) -> tuple[int,
     data = text.encode("utf-8", "replace")
     gone = covered(found, min_bytes, len(data))
     kept = np.frombuffer(data, dtype=np.uint8)[~gone].tobytes()
-    return len(data), int(gone.sum()), len(factors(gone)), kept
+    return len(data), int(gone.sum()), stretches(gone), kept
 
 
 def kept_bytes_digests(docs: DataFrame) -> DataFrame:

@@ -56,6 +56,26 @@ def test_repeated_passages_match_a_window_by_window_search(spark, texts):
         assert (got[i]["n_words"], got[i]["n_removed"], got[i]["kept_sha256"]) == (len(words), len(gone), hashlib.sha256(kept).hexdigest())
 
 
+def test_factors_name_an_earlier_place_with_the_same_words(spark, texts):
+    words = [(t or "").split() for t in texts]
+    n = 0
+    for r in substring_dedup.remove_repeated_passages(table(spark, texts)).collect():
+        last = 0
+        for start, end, source, source_start in r["factors"]:
+            assert source < r["doc_id"] and last <= start < end
+            assert words[r["doc_id"]][start:end] == words[source][source_start : source_start + end - start]
+            last, n = end, n + 1
+        assert r["n_removed"] == sum(f["end"] - f["start"] for f in r["factors"])
+    assert n > 10
+
+
+def test_factors_are_greedy():
+    run = lambda start, starts, source, source_start: {"start": start, "starts": starts, "first": source, "first_start": source_start}
+    found = [run(10, 1, 3, 0), run(11, 5, 3, 1), run(12, 1, 1, 40), run(14, 20, 2, 70), run(90, 1, 1, 0)]
+    assert substring_dedup.parse(found, 10) == [(10, 25, 3, 0), (25, 43, 2, 81), (90, 100, 1, 0)]
+    assert substring_dedup.parse([], 10) == []
+
+
 def test_repeated_bytes_match_a_window_by_window_search(spark, texts):
     got = {r["doc_id"]: r for r in suffix_dedup.kept_bytes_digests(table(spark, texts)).collect()}
     data = [(t or "").encode() for t in texts]
