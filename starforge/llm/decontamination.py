@@ -9,8 +9,11 @@ import numpy as np
 import pyarrow as pa
 import xxhash
 from pyspark.sql import DataFrame
+from pyspark.sql import Window as W
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from starforge.llm.text import row_key
 from starforge.session import materialize
 
 #: Word positions that each mask compares; the positions between them may differ.
@@ -18,6 +21,8 @@ MASKS = ((0, 1, 3, 5, 6), (0, 1, 3, 6, 7), (0, 2, 3, 7, 8))
 SPAN = 1 + max(max(m) for m in MASKS)
 #: Bits of the filter that documents are read against: 2 MB, whatever the size of the benchmark.
 FILTER_BITS = 24
+#: Benchmark items that are laid on a document at once; for more, the document is read several times.
+ITEMS = 64
 _WORDS = re.compile(r"\w+")
 
 
@@ -44,14 +49,18 @@ def _seeds(rows: DataFrame, known: np.ndarray | None = None) -> DataFrame:
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
+            found, size = [], 0
             for i, text in enumerate(batch.column(1)):
                 for h in masked_hashes(word_hashes(text.as_py())):
                     at = np.arange(len(h)) if known is None else np.flatnonzero(_in_filter(known, h))
-                    if len(at):
-                        ids = np.full(len(at), batch.column(0)[i].as_py())
-                        yield pa.RecordBatch.from_arrays([pa.array(ids), pa.array(h[at].view(np.int64)), pa.array(at)], ["id", "seed", "at"])
+                    found.append((np.full(len(at), i), h[at].view(np.int64), at))
+                    size += len(at)
+                if size > 200_000 or (size and i == batch.num_rows - 1):
+                    row, seed, at = map(np.concatenate, zip(*found))
+                    yield pa.RecordBatch.from_arrays([batch.column(0).take(pa.array(row)), pa.array(seed), pa.array(at)], ["id", "seed", "at"])
+                    found, size = [], 0
 
-    return rows.mapInArrow(run, "id long,seed long,at long")
+    return rows.mapInArrow(run, StructType([rows.schema["id"], *StructType.fromDDL("seed long,at long").fields]))
 
 
 def _in_filter(known: np.ndarray, h: np.ndarray) -> np.ndarray:
@@ -69,11 +78,11 @@ def seed_filter(seeds: DataFrame) -> np.ndarray:
     return known
 
 
-def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int, window: int) -> tuple[float, int, int]:
-    """Largest share of equal words in any ``window`` words of the item laid on the document at ``shift``.
+def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int, window: int) -> tuple[float, int, int, int]:
+    """How well the item agrees with the document when laid on it at ``shift``: (share, run, equal words, start).
 
-    Returns the share, the document word where that stretch starts and the number of
-    equal words over the whole item.
+    The share is the largest of equal words in any ``window`` words of the item, which
+    start at document word ``start``; the run is the longest of equal words in a row.
     """
     window = min(window, len(item))
     at = np.arange(len(item)) + shift
@@ -81,53 +90,73 @@ def best_overlap(doc: np.ndarray, item: np.ndarray, shift: int, window: int) ->
     equal = np.zeros(len(item), dtype=np.int64)
     equal[inside] = doc[at[inside]] == item[inside]
     sums = np.cumsum(np.concatenate([[0], equal]))
-    runs = sums[window:] - sums[:-window]
-    start = int(np.argmax(runs))
-    return float(runs[start] / window), max(0, start + shift), int(sums[-1])
+    shares = sums[window:] - sums[:-window]
+    start = int(np.argmax(shares))
+    edges = np.flatnonzero(np.diff(equal, prepend=0, append=0))
+    run = int((edges[1::2] - edges[::2]).max(initial=0))
+    return float(shares[start] / window), run, int(sums[-1]), max(0, start + shift)
 
 
-def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, window: int = 20) -> DataFrame:
-    """Benchmark passages in documents: (doc_id, item_id, start, share, equal_words), one row per document and item.
+def _overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float, window: int, least_run: int) -> DataFrame:
+    """Verified overlaps by the keys of both rows: (id, item, start, share, run, equal_words)."""
+    items = benchmark.select(row_key(F.col("item_id").cast("long"), F.col("text")).alias("id"), "text").where("text is not null").distinct()
+    texts = docs.select(row_key(F.col("doc_id"), F.col("text")).alias("id"), "text").where("text is not null")
+    wanted = materialize(_seeds(items), "benchmark-seeds")
+    hits = materialize(_seeds(texts, seed_filter(wanted)), "document-seeds")
+    lain = hits.join(wanted.toDF("item", "seed", "item_at"), "seed")
+    shifts = lain.select("id", "item", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
+    pairs = shifts.groupBy("id", "item").agg(F.collect_list("shift").alias("shifts"))
+    parts = F.ceil(F.count("*").over(W.partitionBy("id")) / ITEMS)
+    pairs = pairs.withColumn("part", F.pmod(F.xxhash64("item"), parts)).join(items.toDF("item", "item_text"), "item")
+    asked = pairs.groupBy("id", "part").agg(F.collect_list(F.struct("item", "item_text", "shifts")).alias("items"))
+    rows = texts.join(asked, "id").select("id", "text", "items")
+    fields = [rows.schema["id"], items.withColumnRenamed("id", "item").schema["item"]]
+    fields += StructType.fromDDL("start long,share double,run long,equal_words long").fields
+
+    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            row, item, results = [], [], []
+            for i in range(batch.num_rows):
+                words = word_hashes(batch.column(1)[i].as_py())
+                for c in batch.column(2)[i].as_py():
+                    item_words = word_hashes(c["item_text"])
+                    laid = [best_overlap(words, item_words, s, window) for s in c["shifts"]]
+                    laid = [x for x in laid if x[0] >= least_share or x[1] >= least_run]
+                    if laid:
+                        row.append(i)
+                        item.append(c["item"])
+                        results.append(max(laid, key=lambda x: (*x[:3], -x[3])))
+            share, run, equal, start = zip(*results) if results else [()] * 4
+            ids = batch.column(0).take(pa.array(row, pa.int64()))
+            items_found = pa.array(item, type=batch.column(2).type.value_type.field("item").type)
+            numbers = [pa.array(start, pa.int64()), pa.array(share, pa.float64()), pa.array(run, pa.int64()), pa.array(equal, pa.int64())]
+            yield pa.RecordBatch.from_arrays([ids, items_found, *numbers], [f.name for f in fields])
+
+    return rows.mapInArrow(verify, StructType(fields))
+
+
+def benchmark_overlaps(docs: DataFrame, benchmark: DataFrame, least_share: float = 0.8, window: int = 20, least_run: int = 13) -> DataFrame:
+    """Benchmark passages in documents: (doc_id, item_id, start, share, run, equal_words), one row per document and item.
 
     Documents and items are hashed under fixed masks that skip some word positions,
     so that a replaced word spoils few of the hashes. Equal hashes name a document,
     an item and how the two lie on each other; there, some ``window`` words of the
     item (all, if it has fewer) must agree in at least ``least_share`` of their
-    places. Words are compared in lower case without punctuation.
+    places, or ``least_run`` words in a row must be equal. Words are compared in lower
+    case without punctuation.
 
     ``benchmark`` has item_id and text. Items and documents with fewer than nine words
-    give no evidence; null texts count as such. Rows that repeat an id are one.
+    give no evidence; null texts count as such. Exact repeats of a row are one; rows
+    that only share an id, or have none, are judged each by its own text.
     """
-    items = benchmark.select(F.col("item_id").cast("long").alias("id"), "text").where("id is not null").distinct()
-    texts = docs.select(F.col("doc_id").alias("id"), "text").where("id is not null and text is not null")
-    wanted = materialize(_seeds(items), "benchmark-seeds")
-    hits = materialize(_seeds(texts, seed_filter(wanted)), "document-seeds")
-    lain = hits.join(wanted.toDF("item_id", "seed", "item_at"), "seed")
-    shifts = lain.select("id", "item_id", (F.col("at") - F.col("item_at")).alias("shift")).distinct()
-    asked = shifts.join(items.toDF("item_id", "item"), "item_id").groupBy("id", "item_id", "item").agg(F.collect_list("shift").alias("shifts"))
-    asked = asked.groupBy("id").agg(F.collect_list(F.struct("item_id", "item", "shifts")).alias("items"))
-
-    def verify(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            found = []
-            for doc_id, text, candidates in zip(*(batch.column(i) for i in range(3))):
-                words = word_hashes(text.as_py())
-                for c in candidates.as_py():
-                    item = word_hashes(c["item"])
-                    share, start, equal = max(best_overlap(words, item, s, window) for s in c["shifts"])
-                    if share >= least_share:
-                        found.append((doc_id.as_py(), c["item_id"], start, share, equal))
-            columns = zip(*found) if found else [()] * 5
-            types = [pa.int64(), pa.int64(), pa.int64(), pa.float64(), pa.int64()]
-            yield pa.RecordBatch.from_arrays([pa.array(c, type=t) for c, t in zip(columns, types)], names)
-
-    names = ["doc_id", "item_id", "start", "share", "equal_words"]
-    rows = texts.join(asked, "id").select("id", "text", "items")
-    found = rows.mapInArrow(verify, "doc_id long,item_id long,start long,share double,equal_words long")
-    best = F.max_by(F.struct("start", "share", "equal_words"), F.struct("share", "equal_words", -F.col("start"))).alias("b")
-    return found.groupBy("doc_id", "item_id").agg(best).select("doc_id", "item_id", "b.*")
+    found = _overlaps(docs, benchmark, least_share, window, least_run).distinct()
+    return found.select(F.col("id.id").alias("doc_id"), F.col("item.id").alias("item_id"), "start", "share", "run", "equal_words")
 
 
 def drop_contaminated(docs: DataFrame, benchmark: DataFrame) -> DataFrame:
-    """The rows of ``docs`` without a benchmark passage, with all their columns."""
-    return docs.join(benchmark_overlaps(docs, benchmark).select("doc_id").distinct(), "doc_id", "left_anti").select(docs.columns)
+    """The rows of ``docs`` without a benchmark passage (see ``benchmark_overlaps``), with all their columns.
+
+    Rows are judged by their own text: null texts stay, repeated rows stay or go together.
+    """
+    found = _overlaps(docs, benchmark, 0.8, 20, 13).select(F.col("id").alias("_found")).distinct()
+    return docs.join(found, row_key(docs["doc_id"], docs["text"]) == F.col("_found"), "left_anti")

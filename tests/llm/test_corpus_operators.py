@@ -157,6 +157,36 @@ def test_benchmark_passages_are_found_with_replaced_words(spark, texts):
     assert decontamination.benchmark_overlaps(docs, benchmark.limit(0)).count() == 0
 
 
+def test_benchmark_overlaps_match_laying_every_item_on_every_document(spark):
+    rng = random.Random(12)
+    items = [[f"w{rng.randint(0, 300)}" for _ in range(40)] for _ in range(12)]
+    docs = []
+    for i in range(60):
+        quote = items[i % 12][: rng.choice((12, 13, 16, 25, 40))]
+        quote = [w if rng.random() > (i % 3) / 12 else "other" for w in quote]
+        docs.append([f"w{rng.randint(0, 300)}" for _ in range(rng.randint(0, 30))] + quote + ["end"])
+    got = decontamination.benchmark_overlaps(table(spark, [" ".join(d) for d in docs]), spark.createDataFrame([(i, " ".join(w)) for i, w in enumerate(items)], "item_id int, text string"))
+    want = set()
+    for d, doc in enumerate(docs):
+        for i, item in enumerate(items):
+            for shift in range(-40, len(doc)):
+                equal = [0 <= k + shift < len(doc) and doc[k + shift] == w for k, w in enumerate(item)]
+                if any(sum(equal[k : k + 20]) >= 16 for k in range(21)) or any(all(equal[k : k + 13]) for k in range(28)):
+                    want.add((d, i))
+    assert {(r["doc_id"], r["item_id"]) for r in got.collect()} == want and len(want) > 25
+
+
+def test_a_passage_of_many_items_and_documents_is_read_in_parts(spark):
+    rng = random.Random(13)
+    word = lambda: f"w{rng.randint(0, 10**6)}"
+    shared = " ".join(word() for _ in range(20))
+    items = spark.createDataFrame([(i if i else None, f"{shared} {word()} {word()}") for i in range(150)], "item_id long, text string")
+    docs = [(i if i > 2 else None, f"{word()} {shared} {word()}") for i in range(40)] + [(None, "a clean text without an id"), (None, None), (5, "the same id, clean")]
+    docs = spark.createDataFrame(docs, "doc_id long, text string")
+    assert decontamination.benchmark_overlaps(docs, items).count() == 150 * 40
+    assert sorted(r["text"] or "" for r in decontamination.drop_contaminated(docs, items).collect()) == ["", "a clean text without an id", "the same id, clean"]
+
+
 def test_search_matches_brute_force_with_copies_ties_and_odd_vectors(spark):
     rng = np.random.default_rng(3)
     vectors = [[float(x) for x in v] for v in rng.normal(size=(300, 8)) / 3]
@@ -375,6 +405,7 @@ def test_every_operator_takes_an_empty_table(spark):
         simhash.drop_near_duplicates(docs),
         pii.report_personal_data(docs),
         licenses.scan_licenses(docs),
+        decontamination.drop_contaminated(docs, docs.withColumnRenamed("doc_id", "item_id")),
         toxicity.drop_toxic(docs, labels),
     ):
         assert result.count() == 0
