@@ -198,10 +198,28 @@ def test_search_matches_brute_force_with_copies_ties_and_odd_vectors(spark):
     for q in (i for i in exact if i % 20 == 0):
         ranked = sorted((-int(exact[q] @ v), i) for i, v in exact.items() if i != q)[:20]
         want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(ranked)]
-    assert sorted(map(tuple, topk.nearest_by_product(docs).collect())) == sorted(want)
+    assert sorted(tuple(r)[:4] for r in topk.nearest_by_product(docs).collect()) == sorted(want)
     assert topk.nearest_by_product(docs.limit(0)).count() == 0
 
 
+def test_search_skips_most_rings_of_clustered_vectors(spark, monkeypatch):
+    monkeypatch.setattr(topk, "SLOT", 32)
+    rng = np.random.default_rng(5)
+    centres = rng.normal(size=(20, 8))
+    centres *= 8 / np.linalg.norm(centres, axis=1)[:, None]
+    vectors = np.floor(64 * (centres[np.arange(2001) % 19] + rng.normal(size=(2001, 8)) / 20)) / 64
+    docs = spark.createDataFrame([(i, v.tolist()) for i, v in enumerate(vectors)], "vec_id long, embedding array<double>")
+    rows = topk.nearest_by_product(docs, k=5).collect()
+    whole = np.floor(64 * vectors).astype(int)
+    want = []
+    for q in range(0, 2001, 20):
+        ranked = sorted((-int(s), i) for i, s in enumerate(whole @ whole[q]) if i != q)[:5]
+        want += [(q, rank + 1, i, -s) for rank, (s, i) in enumerate(ranked)]
+    assert sorted(tuple(r)[:4] for r in rows) == sorted(want)
+    compared = {r["query_id"]: r["n_compared"] for r in rows}
+    assert np.mean(list(compared.values())) < 0.4 * len(vectors)
+
+
 def reference_spans(text):
     """Pattern spans by the plain patterns, without retries after a match that fails its check."""
     plain = {
