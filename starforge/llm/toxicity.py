@@ -18,7 +18,7 @@ from starforge.llm.text import map_texts
 WINDOW_WORDS = 8
 #: A window counts at each of these savings, in bytes that the toxic dictionary needs less.
 SAVINGS = range(1, 8)
-ORDINARY_BYTES, LEVEL = 8192, 4
+ORDINARY_BYTES, LEVEL = 262144, 4
 #: Bytes of the most telling toxic words in each toxic dictionary; None: all words. What a few clear words say is thus
 #: told apart from what many faint ones say, and the calibration decides how much each counts.
 TOXIC_BYTES = (64, 256, 1024, None)
