@@ -102,7 +102,8 @@ def close_links(prints: DataFrame) -> DataFrame:
         keys.append(F.struct(F.lit(number).alias("positions"), F.col("bits").bitwiseAND(F.lit(_signed(mask))).alias("shared")))
     postings = prints.select("bits", F.inline(F.array(*keys)))
     lists = postings.groupBy("positions", "shared").agg(F.count("*").alias("members")).where("members > 1")
-    met = postings.join(lists.drop("members"), ["positions", "shared"])
+    # Spark sizes the postings as if each fingerprint had one, so left alone it would broadcast millions of lists.
+    met = postings.join(lists.drop("members").hint("merge"), ["positions", "shared"])
     met = met.groupBy("positions", "shared").agg(F.collect_list("bits").alias("members")).select("positions", "members")
 
     def connect(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:

@@ -14,6 +14,7 @@ import pytest
 import xxhash
 from hypothesis import given, settings
 from hypothesis import strategies as st
+from pyspark.sql import functions as F
 
 from starforge.llm import decontamination, licenses, mixing, pii, simhash, substring_dedup, suffix_dedup, tokens, topk, toxicity
 from starforge.llm.reference_blocks import blocks_of
@@ -145,6 +146,12 @@ def test_links_join_chains_and_many_alike_without_pairing_them(spark):
     assert simhash.close_links(prints).count() <= 28 * len(set(near))
 
 
+def test_posting_lists_are_never_broadcast(spark):
+    prints = spark.range(1000).select(F.xxhash64("id").alias("bits"))
+    plan = simhash.close_links(prints)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "Broadcast" not in plan
+
+
 def test_benchmark_passages_are_found_with_replaced_words(spark, texts):
     rng = random.Random(2)
     items = [[f"w{rng.randint(0, 500)}" for _ in range(n)] for n in (15, 30, 60)]
