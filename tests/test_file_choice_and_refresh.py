@@ -15,6 +15,7 @@ from starforge.plans.pipeline import latest_file_load
 from starforge.plans.star import star_schema
 from starforge.plans.taxi import TAXI_MODEL, TRIP_SCHEMA, prepare_trips
 from starforge.operators.lookup import with_row_salt
+from starforge.sources.csv import read_trip_csvs
 from starforge.streaming.refresh import refresh_on_folder_change
 
 TRIP = "1,2024-05-01 10:00:00,2024-05-01 10:10:00,1,2.5,-73.9,40.7,1,N,-73.8,40.6,1,10.0,0.5,0.5,2.0,0.0,0.3,13.3"
@@ -101,3 +102,16 @@ def test_file_lookup_gives_equal_rows_at_every_size_limit(spark, sf001, limit):
     plan = joined._jdf.queryExecution().optimizedPlan().toString()
     assert ("_file_hot" in plan) == ("_file_ls" in plan)  # a shuffled lookup always has its hot keys
     assert joined.where("_file_time is not null").count() == trips.count()
+
+
+def test_many_hidden_files_are_read_by_one_scan_and_keep_their_names(spark):
+    folder = tempfile.mkdtemp(prefix="run-many-")
+    names = ["t.csv", *[f"_{i}.csv" for i in range(6)], ".t+[1].csv"]
+    for rows, name in enumerate(names, 1):
+        _write(folder, name, rows, 1_700_000_000)
+    open(os.path.join(folder, "_empty.csv"), "w").close()
+    read = read_trip_csvs(spark, [f"file:{folder}/{name}" for name in [*names, "_empty.csv"]])
+    assert {r["source_path"]: r["count"] for r in read.groupBy("source_path").count().collect()} == {
+        f"file:{folder}/{name}": rows for rows, name in enumerate(names, 1)
+    }
+    assert read._jdf.queryExecution().sparkPlan().toString().count("FileScan csv") == 2
