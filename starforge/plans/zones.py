@@ -80,6 +80,23 @@ def pickup_zones(trips: DataFrame, width: int = 2_000) -> DataFrame:
 #: How far apart two trips that share a taxi may be: microseconds between pickups, millionths of a degree between points.
 SHARE_LIMITS = {"at": 600_000_000, "from_x": 10_000, "from_y": 10_000, "to_x": 20_000, "to_y": 20_000}
 
+#: Limits along each side of the boxes that are searched for partners. Wider ones copy a trip less often, but hold more to compare.
+WIDE = 5
+
+
+def wide_box(limits: dict[str, int]) -> Column:
+    """A number for the wide box that a spot lies in; other boxes hardly ever share it."""
+    return F.xxhash64(*[F.floor(F.col(c) / (WIDE * limit)) for c, limit in limits.items()])
+
+
+def boxes_around(spots: DataFrame, limits: dict[str, int]) -> DataFrame:
+    """Each spot once for every wide box that may hold something within ``limits`` of it: at most two each way, mostly one."""
+    found = spots
+    for c, limit in limits.items():
+        ends = [F.floor((F.col(c) + step) / (WIDE * limit)) for step in (-limit, limit)]
+        found = found.withColumn(f"wide_{c}", F.explode(F.array_distinct(F.array(*ends))))
+    return found.select(*spots.columns, F.xxhash64(*[f"wide_{c}" for c in limits]).alias("box"))
+
 
 def shareable_trips(raw: DataFrame, limits: dict[str, int] = SHARE_LIMITS) -> DataFrame:
     """Trips per pickup hour that could share a taxi with another: pick_hour, trips, shareable_trips, shareable_share.
@@ -108,13 +125,9 @@ def shareable_trips(raw: DataFrame, limits: dict[str, int] = SHARE_LIMITS) -> Da
     alone = boxes.agg(F.sum("n").alias("n"), F.min(F.struct("pick_hour", *names)).alias("trip")).where("n = 1").select("trip.*")
     alone = materialize(alone, "trips-alone")
 
-    # Boxes of twice the size: whatever is near enough to a trip lies in at most two of them each way.
-    wide = lambda c, shift: F.floor((F.col(c) + shift * limits[c]) / (2 * limits[c]))
-    asking = alone
-    for c in names:
-        asking = asking.withColumn(f"wide_{c}", F.explode(F.array_distinct(F.array(wide(c, -1), wide(c, 1)))))
-    others = on_map.select(*[F.col(c).alias(f"other_{c}") for c in names], *[wide(c, 0).alias(f"wide_{c}") for c in names])
-    pairs = asking.join(others, [f"wide_{c}" for c in names])
+    around = boxes_around(alone, limits)
+    others = on_map.select(*[F.col(c).alias(f"other_{c}") for c in names], wide_box(limits).alias("box"))
+    pairs = around.join(others, "box")
     near = reduce(Column.__and__, [F.abs(F.col(c) - F.col(f"other_{c}")) <= limits[c] for c in names])
     itself = reduce(Column.__and__, [F.col(c) == F.col(f"other_{c}") for c in names])
     partnered = pairs.where(near & ~itself).select("pick_hour", *names).distinct()

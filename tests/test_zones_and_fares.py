@@ -8,8 +8,10 @@ from datetime import datetime
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
 from starforge import jobs
+from starforge.plans import zones
 from starforge.plans.zones import pickup_zones, shareable_trips
 
 
@@ -88,3 +90,14 @@ def test_fare_estimates_halve_the_error_of_the_median(spark, sf001):
 def test_no_fares_to_learn_from_gives_no_estimate(spark, sf001):
     rows = jobs.fare_estimate(spark, sf001, since=datetime(1900, 1, 1))
     assert rows.where("estimated_fare is not null").count() == 0 < rows.count()
+
+
+def test_few_copies_of_a_trip_look_for_partners_and_reach_all_near_ones(spark):
+    limits = zones.SHARE_LIMITS
+    spots = spark.range(2000).select(*[(F.xxhash64("id", F.lit(c)) % 10**9).alias(c) for c in limits])
+    around = zones.boxes_around(spots, limits)
+    assert around.count() < 10 * 2000
+    for step in (-1, 1):
+        moved = spots.select(*[(F.col(c) + step * limit).alias(c) for c, limit in limits.items()], F.struct(*limits).alias("spot"))
+        met = moved.select("spot", zones.wide_box(limits).alias("box")).join(around.select(F.struct(*limits).alias("spot"), "box"), ["spot", "box"])
+        assert met.count() == 2000
