@@ -11,6 +11,8 @@ import pytest
 from pyspark.sql import functions as F
 
 from starforge import jobs
+from starforge.plans import landing, quality
+from starforge.plans.model import Dimension, StarModel
 from starforge.plans.star import load_dimensions, denormalize, master_table, star_schema
 from starforge.plans.taxi import TAXI_MODEL
 
@@ -39,8 +41,6 @@ def test_master_from_stored_tables_with_shuffle_plans(spark, sf001):
 
 
 def test_file_attachment_with_shuffle_plan_matches(spark, sf001):
-    from starforge.plans import landing
-
     raw, files = jobs.raw_trips(spark, sf001), jobs.landing_listing(spark, sf001)
     for plan in (landing.late_trip_records, landing.impossible_trip_times):
         small = plan(raw, files)
@@ -65,3 +65,11 @@ def test_dashboard_summary_by_any_attributes(spark, sf001):
     by_hour = dashboard_summary(master, ["pick_hour"]).collect()
     assert sum(r["trips"] for r in by_hour) == master.count()
     assert {r["pick_hour"] for r in by_hour} <= set(range(24)) | {None}
+
+
+def test_hot_keys_are_found_without_counting_every_key(spark):
+    model = StarModel((Dimension("zone_dim", ("zone",), "zone_id", ("zone", "zone_id")),), "fact_table", (), ())
+    trips = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("zone"))
+    report = quality.hot_key_report(trips, model, max_hot_keys=4)
+    assert [(r["natural_key"], r["trips"]) for r in report.collect()] == [("-1", 2000)]
+    assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()
