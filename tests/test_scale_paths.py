@@ -67,6 +67,34 @@ def test_dashboard_summary_by_any_attributes(spark, sf001):
     assert {r["pick_hour"] for r in by_hour} <= set(range(24)) | {None}
 
 
+def _own_trips(spark):
+    """5,000 made-up rows: 1,000 of them repeat an earlier row, with -0.0 where that has 0.0."""
+    return spark.range(5000).select(
+        F.concat(F.lit("f"), F.col("id") % 4000).alias("source_file"),
+        F.lit("2024-03-01 10:00:00").alias("tpep_pickup_datetime"),
+        F.when(F.col("id") < 4000, 0.0).otherwise(-0.0).alias("fare_amount"),
+    )
+
+
+WHOLE_ROWS = {
+    "exact_duplicate_trips": (lambda spark, trips: quality.exact_duplicate_trips(trips), 1000),
+}
+
+
+@pytest.mark.parametrize("name", WHOLE_ROWS)
+def test_scanning_tasks_hold_no_table_of_whole_rows(spark, name):
+    query, rows = WHOLE_ROWS[name]
+    result = query(spark, _own_trips(spark))
+    assert result.count() == rows
+    plan = result._jdf.queryExecution().executedPlan().toString()
+    below_dealing = plan.split("REPARTITION_BY_NUM")[1].split("Exchange")[0]
+    assert "Aggregate" not in below_dealing
+
+
+def test_equal_rows_are_dealt_into_partitions_of_bounded_size(spark):
+    assert quality.dealt_by_content(_own_trips(spark), rows_per_task=500).rdd.getNumPartitions() == 11
+
+
 def test_hot_keys_are_found_without_counting_every_key(spark):
     model = StarModel((Dimension("zone_dim", ("zone",), "zone_id", ("zone", "zone_id")),), "fact_table", (), ())
     trips = spark.range(6000).select(F.when(F.col("id") % 3 == 0, F.lit(-1)).otherwise(F.col("id")).alias("zone"))
