@@ -20,6 +20,7 @@ from starforge.operators.lookup import (
     lookup,
     with_row_salt,
 )
+from starforge.plans.quality import dealt_by_content
 from starforge.plans.taxi import DROPOFF, PICKUP
 
 CSV_SUFFIX = ".csv"
@@ -141,11 +142,10 @@ def impossible_trip_times(
 def per_file_load_summary(raw_trips: DataFrame, files: DataFrame) -> DataFrame:
     """Per listed file: rows, repeated rows, unparsable pickups and pickup time range.
 
-    Rows are first grouped by all their columns (map-side combining collapses
-    copies), then per file; the result is one row per file, joined to the listing.
+    Rows are first grouped by all their columns, then per file; the result is one row per file, joined to the listing.
     """
     cols = raw_trips.columns
-    distinct_rows = raw_trips.groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
+    distinct_rows = dealt_by_content(raw_trips).groupBy(*cols).agg(F.count(F.lit(1)).alias("_copies"))
     pick = parse_trip_time(PICKUP)
     copies = F.col("_copies")
     per_file = distinct_rows.groupBy(F.col("source_file").alias("path")).agg(

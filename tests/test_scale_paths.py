@@ -76,8 +76,15 @@ def _own_trips(spark):
     )
 
 
+def _files(spark):
+    return spark.range(4000).select(
+        F.concat(F.lit("f"), "id").alias("path"), F.current_timestamp().alias("modificationTime"), F.lit(1).alias("length")
+    )
+
+
 WHOLE_ROWS = {
     "exact_duplicate_trips": (lambda spark, trips: quality.exact_duplicate_trips(trips), 1000),
+    "per_file_load_summary": (lambda spark, trips: landing.per_file_load_summary(trips, _files(spark)).where("repeated_rows = 1"), 1000),
 }
 
 
