@@ -85,6 +85,7 @@ def _files(spark):
 WHOLE_ROWS = {
     "exact_duplicate_trips": (lambda spark, trips: quality.exact_duplicate_trips(trips), 1000),
     "per_file_load_summary": (lambda spark, trips: landing.per_file_load_summary(trips, _files(spark)).where("repeated_rows = 1"), 1000),
+    "deduplicate_trips": (lambda spark, trips: quality.deduplicate(trips), 4000),
 }
 
 
