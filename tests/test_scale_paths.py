@@ -109,3 +109,27 @@ def test_hot_keys_are_found_without_counting_every_key(spark):
     report = quality.hot_key_report(trips, model, max_hot_keys=4)
     assert [(r["natural_key"], r["trips"]) for r in report.collect()] == [("-1", 2000)]
     assert "LeftSemi" in report._jdf.queryExecution().executedPlan().toString()
+
+
+@pytest.mark.parametrize("null_safe", [False, True])
+def test_master_table_moves_the_rows_once_per_large_dimension(spark, null_safe):
+    place = Dimension("place_dim", ("x", "y"), "place_id", ("px", "py", "place_id"), renames={"x": "px", "y": "py"})
+    zone = Dimension("zone_dim", ("zone",), "zone_id", ("zone", "zone_name", "zone_id"), attributes=lambda: {"zone_name": F.concat(F.lit("z"), F.coalesce("zone", F.lit(0)))})
+    model = StarModel((zone, place), "fact_table", ("n", "zone_id", "place_id"), ("n", "zone", "zone_name", "x", "y"))
+    # Made-up rows: a point with half of them, one of them as -0.0, half-NULL points and NULL zones.
+    points = [(0.0, 0.0)] * 50 + [(-0.0, 0.0), (None, None), (1.0, None)] + [(float(i % 20), 1.0) for i in range(50)]
+    rows = spark.createDataFrame([(i, i % 7 or None, *p) for i, p in enumerate(points)], "n int, zone int, x double, y double")
+    star = star_schema(rows, model, null_safe=null_safe, broadcast_max_bytes=0, max_hot_keys=5)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        master = master_table(star)
+        plan = master._jdf.queryExecution().executedPlan().toString()
+        got = _rows(master)
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert plan.count("Exchange hashpartitioning") == 3 * len(model.dimensions)  # the rows, and the dimension for each of two joins
+    assert got == _rows(denormalize(star.fact, model, star.dimensions))
+    if null_safe:
+        want = [(i, i % 7 or None, f"z{i % 7}", *p) for i, p in enumerate(points)]
+        assert got == sorted([tuple(0.0 if v == 0 and isinstance(v, float) else v for v in r) for r in want], key=repr)
