@@ -151,3 +151,24 @@ def test_columns_that_follow_from_keys_are_not_shuffled(spark, null_safe):
         spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
     assert "ReusedExchange" in plan.split("Initial Plan")[0]  # keys and ids, shuffled once for both joins
     assert got == _rows(denormalize(star.fact, model, star.dimensions))
+
+
+def test_fact_ids_within_runs_are_not_counted_one_by_one(spark):
+    zone = Dimension("zone_dim", ("zone",), "zone_id", ("zone", "zone_id"))
+    model = StarModel((zone,), "fact_table", ("zone_id",), ("zone",))
+    star = star_schema(spark.range(150_000).select(F.col("id").alias("zone")), model)
+    limit = spark.conf.get("spark.sql.autoBroadcastJoinThreshold")
+    spark.conf.set("spark.sql.autoBroadcastJoinThreshold", "-1")
+    try:
+        report = quality.dimension_id_integrity(star)
+        plan = report._jdf.queryExecution().executedPlan().toString()
+    finally:
+        spark.conf.set("spark.sql.autoBroadcastJoinThreshold", limit)
+    assert "LeftAnti, BuildRight" in plan  # the runs, looked up by broadcast before ids are counted
+    assert _rows(report) == [("zone_dim", 150_000, 150_000, 150_000, 0)]
+
+    # A star made faulty for the test: two ids of a long run have no dimension row, one row comes twice, and one fact id is beyond all.
+    table = star.dimensions["zone_dim"].table.where("zone_id not in (70000, 149999)")
+    star.dimensions["zone_dim"].table = table.union(table.where("zone_id = 5"))
+    star.fact = star.fact.union(spark.sql("select 70000L union all select 1L << 40 union all select -1L union all select null"))
+    assert _rows(quality.dimension_id_integrity(star)) == [("zone_dim", 149_999, 149_998, 149_998, 5)]
